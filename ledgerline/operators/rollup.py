@@ -30,6 +30,36 @@ def distinct_concat(points: DataFrame, keys: list[str], text: str = "message",
     return firsts.groupBy(*keys).agg(_ordered_listagg(text, "_first", sep).alias(text))
 
 
+def message_partials(points: DataFrame, keys: list[str] = settings.METRIC_KEYS) -> DataFrame:
+    """Mergeable partial aggregates per (keys, message): first raw id, sum and
+    count of the non-NaN minutes. Points without an id are dropped."""
+    v = mf.nan_to_null("load_time")
+    return (drop_null_ids(points)
+            .groupBy(*keys, "message")
+            .agg(F.min("raw_id").alias("first_raw_id"), F.sum(v).alias("minutes_sum"),
+                 F.count(v).alias("minutes_n")))
+
+
+def merge_partials(*parts: DataFrame, keys: list[str] = settings.METRIC_KEYS) -> DataFrame:
+    """Combine partial aggregates of disjoint point sets."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(*keys, "message").agg(
+        F.min("first_raw_id").alias("first_raw_id"), F.sum("minutes_sum").alias("minutes_sum"),
+        F.sum("minutes_n").alias("minutes_n"))
+
+
+def finalize_partials(partials: DataFrame, keys: list[str] = settings.METRIC_KEYS,
+                      sep: str = settings.MESSAGE_SEPARATOR) -> DataFrame:
+    """Daily rows from partials: mean of the non-NaN minutes (null if none) and
+    the distinct messages joined in order of their first raw id."""
+    return partials.groupBy(*keys).agg(
+        F.try_divide(F.sum("minutes_sum"), F.sum("minutes_n")).alias("load_time"),
+        _ordered_listagg("message", "first_raw_id", sep).alias("message"),
+    ).select(*settings.METRIC_COLUMNS)
+
+
 def daily_means(points: DataFrame, keys: list[str] = settings.METRIC_KEYS,
                 sep: str = settings.MESSAGE_SEPARATOR) -> DataFrame:
     """Mean load minutes and joined distinct messages per metric and day.
@@ -38,15 +68,7 @@ def daily_means(points: DataFrame, keys: list[str] = settings.METRIC_KEYS,
     aggregate: first per (keys, message) for the sum, count and first raw id
     of the message (combined map-side), then per key. Points without an id
     are dropped. Output: ``id, runtime_date, load_time, message``."""
-    v = mf.nan_to_null("load_time")
-    per_message = (drop_null_ids(points)
-                   .groupBy(*keys, "message")
-                   .agg(F.min("raw_id").alias("_first"), F.sum(v).alias("_sum"),
-                        F.count(v).alias("_n")))
-    return per_message.groupBy(*keys).agg(
-        F.try_divide(F.sum("_sum"), F.sum("_n")).alias("load_time"),
-        _ordered_listagg("message", "_first", sep).alias("message"),
-    ).select(*settings.METRIC_COLUMNS)
+    return finalize_partials(message_partials(points, keys), keys, sep)
 
 
 def drop_null_ids(points: DataFrame) -> DataFrame:
