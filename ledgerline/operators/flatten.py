@@ -23,14 +23,8 @@ def parse_documents(raw: DataFrame, strict: bool = True) -> DataFrame:
     Output: ``raw_id``, ``series`` (the parsed list, null when absent),
     ``message`` and any extra raw columns asked for by the callers through
     ``loaded_at`` / ``file_name`` when present. With ``strict`` a document that
-    is not a JSON object raises, as a bad file must stop the run."""
-    doc = mf.extract_json_fields("json_content")
-    parsed = raw.withColumn("_doc", doc)
-    if strict:
-        parsed = parsed.withColumn("_doc", F.when(
-            F.col("_doc").isNull(),
-            F.raise_error(F.concat(F.lit("metric document is not a JSON object, raw id "),
-                                   F.col("id").cast("string")))).otherwise(F.col("_doc")))
+    is malformed or not a JSON object raises, as a bad file must stop the run."""
+    parsed = raw.withColumn("_doc", mf.extract_json_fields("json_content", strict))
     extra = [c for c in ("loaded_at", "file_name") if c in raw.columns]
     return parsed.select(
         F.col("id").alias("raw_id"),

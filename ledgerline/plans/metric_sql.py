@@ -111,7 +111,8 @@ per_series AS (
          (SELECT count(*) FROM unnest(ta) u(x) WHERE json_extract_string(x, '$') IS NULL
                                                  OR json_extract_string(x, '$') = '') AS blanks,
          (SELECT count(*) FROM unnest(va) u(x)
-          WHERE NOT (json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
+          WHERE x IS NULL OR json_type(x) = 'NULL'
+             OR NOT (json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')
                      OR (json_type(x) = 'VARCHAR' AND regexp_full_match(json_extract_string(x, '$'),
                 '\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)\s*'))))
            AS bad,
