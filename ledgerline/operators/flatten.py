@@ -21,11 +21,10 @@ def parse_documents(raw: DataFrame, strict: bool = True) -> DataFrame:
     """Raw rows (``id``, ``json_content``, ...) to one parsed row per document.
 
     Output: ``raw_id``, ``series`` (the parsed list, null when absent),
-    ``message`` and any extra raw columns asked for by the callers through
-    ``loaded_at`` / ``file_name`` when present. With ``strict`` a document that
+    ``message`` and the raw rows' other columns (``loaded_at``, ``file_name``). With ``strict`` a document that
     is malformed or not a JSON object raises, as a bad file must stop the run."""
     parsed = raw.withColumn("_doc", mf.extract_json_fields("json_content", strict))
-    extra = [c for c in ("loaded_at", "file_name") if c in raw.columns]
+    extra = [c for c in raw.columns if c not in ("id", "json_content")]
     return parsed.select(
         F.col("id").alias("raw_id"),
         *extra,
@@ -48,20 +47,20 @@ def explode_series(docs: DataFrame) -> DataFrame:
     )
 
 
-def explode_points(series: DataFrame, run_ts: datetime,
+def explode_points(series: DataFrame, run_ts: datetime | None,
                    zone: str = settings.REPORTING_ZONE) -> DataFrame:
     """One row per position of the two arrays, after filling and padding.
 
     Missing, null or empty arrays become one filler; the shorter array is
     padded at its end (``arrays_zip`` pads with nulls, which read as the
     fillers). Adds ``ts`` (the instant, null when blank), ``runtime_date``
-    (local date, the run's local date when blank) and ``load_time`` (minutes,
-    NaN kept, unreadable values 0)."""
+    (local date, the run's local date when blank, or null when no ``run_ts``
+    is given) and ``load_time`` (minutes, NaN kept, unreadable values 0)."""
     keep = [c for c in series.columns if c not in ("timestamps", "values")]
     zipped = F.arrays_zip(mf.default_if_empty("timestamps").alias("t"),
                           mf.default_if_empty("values").alias("v"))
     points = series.select(*keep, F.inline(zipped))
-    run_date = F.lit(mf.run_local_date(run_ts, zone))
+    run_date = F.lit(mf.run_local_date(run_ts, zone)) if run_ts else F.lit(None).cast("date")
     return points.select(
         *keep,
         mf.parse_instant("t").alias("ts"),
@@ -69,7 +68,7 @@ def explode_points(series: DataFrame, run_ts: datetime,
     ).withColumn("runtime_date", F.coalesce(mf.local_date("ts", zone), run_date))
 
 
-def flatten_metrics(raw: DataFrame, run_ts: datetime,
+def flatten_metrics(raw: DataFrame, run_ts: datetime | None,
                     zone: str = settings.REPORTING_ZONE) -> DataFrame:
     """Documents to point records: parse, explode series, explode points.
 

@@ -32,7 +32,7 @@ def latest_landing_run(raw: DataFrame) -> datetime:
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, "raw_json_data")
+    return tables.spread(tables.read_table(spark, tables_dir, "raw_json_data"))
 
 
 def _points(spark: SparkSession, tables_dir: str, run_ts: datetime | None = None) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
-from ledgerline.operators import landing
-from ledgerline.plans.metrics import daily_rollup
+from ledgerline.functions import metric_fields as mf
+from ledgerline.operators import flatten, landing, quality, rollup
 from ledgerline.sources import files, tables
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return tables.read_table(spark, tables_dir, "landing_files")
+    return tables.spread(tables.read_table(spark, tables_dir, "landing_files"))
 
 
 def metric_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,27 +143,54 @@ class MonthlyRun:
     counts: DataFrame | None
 
 
+def history_partials(raw: DataFrame) -> DataFrame:
+    """Mergeable partial aggregates of raw documents, with the day left open
+    (null) for blank timestamps, which each run dates on its own day."""
+    return rollup.message_partials(flatten.flatten_metrics(raw, None))
+
+
+def rollup_at(partials: DataFrame, run_ts: datetime) -> DataFrame:
+    """Daily rows of a run from the partials of all history landed so far."""
+    dated = partials.withColumn(
+        "runtime_date", F.coalesce("runtime_date", F.lit(mf.run_local_date(run_ts))))
+    return rollup.finalize_partials(rollup.merge_partials(dated))
+
+
 def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, work: str
                  ) -> tuple[DataFrame, list[MonthlyRun]]:
     """Run the monthly job for every waiting folder in date order.
 
     Each run validates its folder before landing anything; a rejected folder
     fails its run, leaving both tables unchanged. Otherwise the folder lands
-    and all raw history is rolled up with the run's instant and upserted."""
+    and all raw history is rolled up with the run's instant and upserted.
+    History enters as partial aggregates: a run flattens only the files it
+    landed and merges them into the partials of earlier history."""
     spark = files_df.sparkSession
     selected = files.stage_parquet(selected_files(files_df), f"{work}/selected")
     dates, bad, problems = folder_verdicts(selected)
+    partials = files.stage_parquet(history_partials(history.read(spark)), f"{work}/partials/base")
+    documents = history.read(spark).count()
     runs = []
     for d in dates:
         folder_problems = problems.filter(F.col("run_date") == F.lit(d)).select("file_path", "problem")
         if d in bad:
             runs.append(MonthlyRun(d, False, folder_problems, None))
             continue
-        _, history = land_folder(selected, d, history, f"{work}/raw/run={d.isoformat()}")
-        result = daily_rollup(history.read(spark), daily, run_instant(d),
-                              f"{work}/daily/run={d.isoformat()}")
-        daily = result.table
-        runs.append(MonthlyRun(d, True, folder_problems, result.counts))
+        tag = d.isoformat()
+        landed, history = land_folder(selected, d, history, f"{work}/raw/run={tag}")
+        partials = files.stage_parquet(
+            rollup.merge_partials(partials, history_partials(landed),
+                                  keys=settings.METRIC_KEYS), f"{work}/partials/run={tag}")
+        produced = files.stage_parquet(rollup_at(partials, run_instant(d)), f"{work}/produced/run={tag}")
+        daily = files.stage_parquet(
+            rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced, settings.METRIC_KEYS),
+            f"{work}/daily/run={tag}")
+        n_landed = landed.count()
+        documents += n_landed
+        counts = quality.counts_frame(spark, [
+            ("files_landed", n_landed), ("documents", documents),
+            ("daily_rows", produced.count()), ("table_rows", daily.count())])
+        runs.append(MonthlyRun(d, True, folder_problems, counts))
     return daily, runs
 
 
@@ -185,16 +212,30 @@ def landing_runs(raw: DataFrame) -> list[datetime]:
 
 def replay_rollups(raw: DataFrame, daily: DataFrame, work: str) -> DataFrame:
     """Rebuild the daily table as the past monthly runs left it: each run rolls
-    up the raw rows landed in it or earlier, with its own instant, and upserts."""
-    for run_ts in landing_runs(raw):
-        landed_so_far = raw.filter(F.trunc(F.to_date("loaded_at"), "month") <= F.lit(run_ts.date()))
-        daily = daily_rollup(landed_so_far, daily, run_ts,
-                             f"{work}/run={run_ts.date().isoformat()}").table
+    up the raw rows landed in it or earlier, with its own instant, and upserts.
+
+    History is flattened once into partial aggregates per landing month,
+    metric, day and message, with the day left open for blank timestamps.
+    Run k merges the partials of months up to k, dates the open ones on its
+    own day and upserts; it never re-reads the documents."""
+    runs = landing_runs(raw)
+    month = F.trunc(F.to_date("loaded_at"), "month")
+    points = flatten.flatten_metrics(raw.withColumn("_month", month), None)
+    partials = files.stage_parquet(
+        rollup.message_partials(points, ["_month", "id", "runtime_date"]), f"{work}/partials")
+    for run_ts in runs:
+        run_date = mf.run_local_date(run_ts)
+        upto = partials.filter(F.col("_month") <= F.lit(run_ts.date())).drop("_month") \
+            .withColumn("runtime_date", F.coalesce("runtime_date", F.lit(run_date)))
+        produced = rollup.finalize_partials(rollup.merge_partials(upto))
+        daily = files.stage_parquet(
+            rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced, settings.METRIC_KEYS),
+            f"{work}/run={run_date.isoformat()}")
     return daily
 
 
 def metric_rollup_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily table as the five past monthly runs left it."""
-    raw = tables.read_table(spark, tables_dir, "raw_json_data")
+    """The daily table as the past monthly landing runs left it."""
+    raw = tables.spread(tables.read_table(spark, tables_dir, "raw_json_data"))
     daily = tables.read_table(spark, tables_dir, "transformed_metrics")
     return replay_rollups(raw, daily, tables.work_dir(spark, "replay"))

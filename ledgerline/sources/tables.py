@@ -18,6 +18,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's cores when the input arrives in fewer
+    partitions than that (one large file or row group is read by one task).
+
+    For per-row work much heavier than moving the row, such as parsing and
+    exploding documents. Inputs already split finer are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and work tables.
 
@@ -32,7 +44,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         # A single-machine session without a checkpoint folder gets its own.
         root = tempfile.mkdtemp(prefix="ledgerline-")
         spark.sparkContext.setCheckpointDir(root)
-        spark.conf.set("spark.checkpoint.dir", root)
     return root.rstrip("/")
 
 
