@@ -28,12 +28,14 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def extract_json_fields(c: Column | str, strict: bool = True) -> Column:
+def extract_json_fields(c: Column | str, strict: bool = False) -> Column:
     """Parse a document's text into its series list and raw ``Messages`` text.
 
     Keys are case-sensitive. Arrays are read as text elements, so a bad
-    element stays a bad element instead of nulling the array. With
-    ``strict``, malformed text or a non-object document raises."""
+    element stays a bad element instead of nulling the array. Malformed text
+    reads as a document without series; with ``strict`` it raises instead.
+    Strict parsing belongs on inputs that hold only documents: the optimizer
+    may evaluate the parse before filters or anti-joins that drop rows."""
     options = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
     return F.from_json(_col(c), settings.DOCUMENT_SCHEMA, options)
 

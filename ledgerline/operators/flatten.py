@@ -17,12 +17,12 @@ from ledgerline.functions import metric_fields as mf
 from ledgerline.functions.json_text import messages_text
 
 
-def parse_documents(raw: DataFrame, strict: bool = True) -> DataFrame:
+def parse_documents(raw: DataFrame, strict: bool = False) -> DataFrame:
     """Raw rows (``id``, ``json_content``, ...) to one parsed row per document.
 
     Output: ``raw_id``, ``series`` (the parsed list, null when absent),
-    ``message`` and the raw rows' other columns (``loaded_at``, ``file_name``). With ``strict`` a document that
-    is malformed or not a JSON object raises, as a bad file must stop the run."""
+    ``message`` and the raw rows' other columns (``loaded_at``, ``file_name``). A
+    malformed document has no series; with ``strict`` it raises instead."""
     parsed = raw.withColumn("_doc", mf.extract_json_fields("json_content", strict))
     extra = [c for c in raw.columns if c not in ("id", "json_content")]
     return parsed.select(
@@ -69,13 +69,13 @@ def explode_points(series: DataFrame, run_ts: datetime | None,
 
 
 def flatten_metrics(raw: DataFrame, run_ts: datetime | None,
-                    zone: str = settings.REPORTING_ZONE) -> DataFrame:
+                    zone: str = settings.REPORTING_ZONE, strict: bool = False) -> DataFrame:
     """Documents to point records: parse, explode series, explode points.
 
     Output columns: ``raw_id``, ``id``, ``ts``, ``runtime_date``,
     ``load_time``, ``message`` plus ``loaded_at`` / ``file_name`` when the
     raw rows have them. ``id`` is null for series without an ``Id``."""
-    return explode_points(explode_series(parse_documents(raw)), run_ts, zone)
+    return explode_points(explode_series(parse_documents(raw, strict)), run_ts, zone)
 
 
 def point_records(raw: DataFrame, run_ts: datetime,

@@ -94,7 +94,13 @@ def test_nan_only_group_is_null(spark):
 def test_bad_documents_raise(spark, text):
     raw = spark.createDataFrame([(1, text)], "id bigint, json_content string")
     with pytest.raises(Exception):
-        flatten.flatten_metrics(raw, RUN).collect()
+        flatten.flatten_metrics(raw, RUN, strict=True).collect()
+
+
+def test_malformed_documents_yield_no_points_by_default(spark):
+    raw = spark.createDataFrame([(1, '{"MetricDataResults": ['), (2, _doc([_series("k", [DAY], [60000])]))],
+                                "id bigint, json_content string")  # made up: one truncated document
+    assert [r["id"] for r in flatten.flatten_metrics(raw, RUN).collect()] == ["k"]
 
 
 def test_message_text_is_canonical(spark):

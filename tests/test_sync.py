@@ -159,3 +159,13 @@ def test_version_history_intervals(spark):
     # id 1: PENDING (run 1), SHIPPED (run 2), absent in 5, DELIVERED (run 6)
     assert [s for _, _, s in one] == ["PENDING", "SHIPPED", "DELIVERED"]
     assert one[1][1] is not None and one[2][1] is None
+
+
+def test_merge_statement_text():
+    from ledgerline.sources.jdbc import merge_statement
+    sql = merge_statement("daily", "daily_work", ["id", "runtime_date", "load_time"],
+                          ["id", "runtime_date"], ["load_time"])
+    assert sql == ("MERGE INTO daily t USING daily_work s ON (t.id = s.id AND t.runtime_date = "
+                   "s.runtime_date) WHEN MATCHED THEN UPDATE SET load_time = s.load_time WHEN NOT "
+                   "MATCHED THEN INSERT (id, runtime_date, load_time) VALUES (s.id, s.runtime_date, "
+                   "s.load_time)")
