@@ -39,7 +39,11 @@ def explode_series(docs: DataFrame) -> DataFrame:
     A document without a series list gives no rows (``explode``, not
     ``explode_outer``). ``series_index`` is the 0-based position."""
     keep = [c for c in docs.columns if c != "series"]
-    return docs.select(*keep, F.posexplode("series").alias("series_index", "s")).select(
+    # The outer form plus a filter on the generated position keeps the
+    # optimizer from inferring a filter on the parsed list and evaluating
+    # the parse a second time below an earlier exchange.
+    exploded = docs.select(*keep, F.posexplode_outer("series").alias("series_index", "s"))
+    return exploded.filter(F.col("series_index").isNotNull()).select(
         *keep, "series_index",
         F.col("s.Id").alias("id"),
         F.col("s.Timestamps").alias("timestamps"),

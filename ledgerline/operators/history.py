@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -156,6 +157,12 @@ class SyncHistory:
     presence: DataFrame  # applied, cleansed snapshot rows with their neighbours
     joined: DataFrame    # presence full-outer-joined with the starting table
     plan: RunPlan
+    kept: DataFrame | None = None   # persisted snapshot rows, if any
+
+    def release(self) -> None:
+        """Drop the persisted snapshot rows; later reads recompute them."""
+        if self.kept is not None:
+            self.kept.unpersist()
 
     def final_table(self) -> DataFrame:
         """The table after all runs, one row per key ever seen."""
@@ -234,21 +241,23 @@ class SyncHistory:
 def sync_history(target: DataFrame, snapshots: DataFrame, runs: DataFrame,
                  rules: Mapping[str, Mapping[str, str]] = settings.SHIPMENT_CLEANSE_RULES,
                  max_lengths: Mapping[str, int] = settings.SHIPMENT_MAX_LENGTHS,
-                 materialize: bool = True) -> SyncHistory:
+                 keep: bool = True) -> SyncHistory:
     """Validate every run, then derive the history of all applied runs.
 
-    With ``materialize`` the deduped snapshot rows are checkpointed once to
-    the session's checkpoint folder, so the rule checks and the history read
-    them without a second shuffle and a lost executor does not restart the
-    whole job."""
+    The snapshots are read and shuffled by id once. With ``keep`` (the
+    default) the deduplicated, hash-partitioned rows are persisted (memory,
+    spilling to disk) so that the rule checks, which must finish before any
+    run is applied, and the history both reuse that one shuffle; a lost
+    block is recomputed from the scan. Call ``release()`` once the results
+    are written."""
     spark = target.sparkSession
     rows = distinct_snapshot_rows(snapshots)
-    if materialize:
-        rows = rows.checkpoint(eager=True)
+    if keep:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     plan = plan_runs(runs, snapshot_rule_counts(rows, rules, max_lengths))
     p = presence(rows, plan, spark, rules)
     joined = p.join(_target_side(target), "id", "full_outer")
-    return SyncHistory(plan.frame(spark), p, joined, plan)
+    return SyncHistory(plan.frame(spark), p, joined, plan, rows if keep else None)
 
 
 def status_counts_by_run(history: SyncHistory, target: DataFrame) -> DataFrame:

@@ -258,9 +258,18 @@ def history_of(spark: SparkSession, tables_dir: str) -> tuple[hist.SyncHistory,
     return hist.sync_history(target, _snapshots(spark, tables_dir), _runs(spark, tables_dir)), target
 
 
+def _written(spark: SparkSession, h: hist.SyncHistory, df: DataFrame, name: str) -> DataFrame:
+    """Write a report built on the run history, release the history's
+    persisted rows, and return the written report."""
+    out = files.stage_parquet(df, tables.work_dir(spark, name))
+    h.release()
+    return out
+
+
 def replayed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table after every run applied in order, as a plan."""
-    return history_of(spark, tables_dir)[0].final_table()
+    """The table after every run applied in order, written to a new location."""
+    h, _ = history_of(spark, tables_dir)
+    return _written(spark, h, h.final_table(), "replay")
 
 
 def replay_by_fold(target: DataFrame, snapshots: DataFrame, runs: DataFrame, out_dir: str
@@ -282,7 +291,7 @@ def replay_by_fold(target: DataFrame, snapshots: DataFrame, runs: DataFrame, out
 
 def shipment_sync_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hourly snapshot folded into the table in run order, written to a new location."""
-    return files.stage_parquet(replayed_table(spark, tables_dir), tables.work_dir(spark, "replay"))
+    return replayed_table(spark, tables_dir)
 
 
 def shipment_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,38 +304,42 @@ def shipment_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(k == "revive").alias("revived"),
         F.count_if(k == "delete").alias("soft_deleted"))
     z = lambda c: F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
-    return h.runs.join(counts, "run_id", "left") \
+    report = h.runs.join(counts, "run_id", "left") \
         .select("run_id", "outcome", F.col("snapshot_rows").cast("long"),
                 z("inserted"), z("updated"), z("revived"), z("soft_deleted"))
+    return _written(spark, h, report, "sync-counts")
 
 
 def shipment_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every real change of every applied run: inserts, data updates, revivals, deletes."""
     h, _ = history_of(spark, tables_dir)
-    return h.events().filter(F.col("data_changed")).select(
+    feed = h.events().filter(F.col("data_changed")).select(
         "run_id", "id", "change_type", "last_status", "changed_at")
+    return _written(spark, h, feed, "change-feed")
 
 
 def shipment_revivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Soft-deleted shipments that came back, with the deletion time cleared."""
     h, _ = history_of(spark, tables_dir)
-    return h.events().filter(F.col("change_type") == "revive").select(
+    revived = h.events().filter(F.col("change_type") == "revive").select(
         "run_id", "id", F.col("cleared_deleted_at").alias("deleted_at"),
         F.col("changed_at").alias("revived_at"))
+    return _written(spark, h, revived, "revivals")
 
 
 def shipment_status_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live shipments per status after each hourly run."""
     h, target = history_of(spark, tables_dir)
-    return hist.status_counts_by_run(h, target)
+    return _written(spark, h, hist.status_counts_by_run(h, target), "status-by-run")
 
 
 def shipment_status_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Applied snapshots each shipment spent in each cleansed status."""
     h, _ = history_of(spark, tables_dir)
-    return h.presence.groupBy("id", "last_status").agg(
+    hours = h.presence.groupBy("id", "last_status").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.min("run_id").cast("int").alias("first_run"), F.max("run_id").cast("int").alias("last_run"))
+    return _written(spark, h, hours, "status-hours")
 
 
 def shipment_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -334,15 +347,16 @@ def shipment_status_transitions(spark: SparkSession, tables_dir: str) -> DataFra
     h, _ = history_of(spark, tables_dir)
     moved = h.presence.filter((F.col("prev_seq") == F.col("seq") - 1)
                               & (F.col("prev_data.last_status") != F.col("last_status")))
-    return moved.groupBy("run_id", F.col("prev_data.last_status").alias("from_status"),
-                         F.col("last_status").alias("to_status")) \
+    moves = moved.groupBy("run_id", F.col("prev_data.last_status").alias("from_status"),
+                          F.col("last_status").alias("to_status")) \
         .agg(F.count(F.lit(1)).alias("shipments"))
+    return _written(spark, h, moves, "status-transitions")
 
 
 def shipment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of every shipment's cleansed state."""
     h, _ = history_of(spark, tables_dir)
-    return hist.version_history(h)
+    return _written(spark, h, hist.version_history(h), "version-history")
 
 
 def shipment_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,9 +10,10 @@ def _plan(df) -> str:
 
 
 def test_shipment_plans_stay_in_the_jvm(spark, tables_dir):
+    h, _ = shipments.history_of(spark, tables_dir)
     for df in (shipments.shipment_cleanse(spark, tables_dir),
                shipments.shipment_upsert_only(spark, tables_dir),
-               shipments.replayed_table(spark, tables_dir)):
+               h.final_table(), h.events()):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
@@ -27,10 +28,18 @@ def test_run_filter_is_pushed_to_the_scan(spark, tables_dir):
 def test_history_shuffles_snapshots_once(spark, tables_dir):
     target = shipments._target(spark, tables_dir)
     h = history.sync_history(target, shipments._snapshots(spark, tables_dir),
-                             shipments._runs(spark, tables_dir))
+                             shipments._runs(spark, tables_dir), keep=False)
     plan = _plan(h.final_table())
-    assert "FileScan parquet" in plan  # the target; snapshots come from the checkpoint
-    assert plan.count("Exchange hashpartitioning(id") <= 2
+    # one exchange by id for the snapshots (dedupe, windows, join) and one for the table
+    assert plan.count("Exchange hashpartitioning(id") == 2
+    kept = history.sync_history(target, shipments._snapshots(spark, tables_dir),
+                                shipments._runs(spark, tables_dir))
+    plan = _plan(kept.final_table())
+    # the persisted rows keep their partitioning: only the table is shuffled
+    added = [ln for ln in plan.splitlines()
+             if "Exchange hashpartitioning(id" in ln and "ENSURE_REQUIREMENTS" in ln]
+    assert "InMemoryTableScan" in plan and len(added) == 1
+    kept.release()
 
 
 def test_metric_reports_prune_the_message_helper(spark, tables_dir):
