@@ -17,6 +17,7 @@ def test_shipment_plans_stay_in_the_jvm(spark, tables_dir):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
+    h.release()
 
 
 def test_run_filter_is_pushed_to_the_scan(spark, tables_dir):
