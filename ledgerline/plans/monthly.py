@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
@@ -48,12 +48,18 @@ class RawHistory:
     def read(self, spark: SparkSession) -> DataFrame:
         return files.read_raw(spark, self.paths)
 
-    def append(self, rows: DataFrame, path: str) -> "RawHistory":
-        """Write new rows as one more batch; earlier batches are never rewritten."""
-        out = rows.select(*settings.RAW_DOCUMENT_SCHEMA.fieldNames())
+    def append(self, rows: DataFrame, path: str) -> tuple["RawHistory", int]:
+        """Write new rows as one more batch; earlier batches are never rewritten.
+
+        Returns the longer history and the number of rows landed, both
+        observed while the batch is written."""
+        obs = Observation("landed")
+        out = rows.select(*settings.RAW_DOCUMENT_SCHEMA.fieldNames()) \
+            .observe(obs, F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
         out.write.mode("overwrite").parquet(path)
-        landed = rows.sparkSession.read.parquet(path).agg(F.max("id").alias("m")).first()["m"]
-        return RawHistory(self.paths + [path], max(self.max_id, landed or self.max_id))
+        landed = obs.get
+        top = landed.get("m")
+        return RawHistory(self.paths + [path], max(self.max_id, top or self.max_id)), int(landed["n"])
 
 
 def open_raw_history(spark: SparkSession, base_path: str) -> RawHistory:
@@ -90,16 +96,16 @@ def folder_verdicts(selected: DataFrame) -> tuple[list[date], set[date], DataFra
 
 
 def land_folder(selected: DataFrame, run_date: date, history: RawHistory, out_dir: str
-                ) -> tuple[DataFrame, RawHistory]:
+                ) -> tuple[DataFrame, RawHistory, int]:
     """Land one validated folder: one new raw row per file, text unchanged,
     ``loaded_at`` the run's 00:00 UTC, ids above every existing id."""
     rows = selected.filter(F.col("run_date") == F.lit(run_date)).select(
         "file_path", "file_name", F.col("content").alias("json_content"),
         F.lit(run_date).cast("timestamp_ntz").alias("loaded_at"))
     rows = landing.assign_ids(rows, history.max_id, ["file_path"])
-    new_history = history.append(rows, out_dir)
+    new_history, n = history.append(rows, out_dir)
     landed = rows.sparkSession.read.parquet(out_dir)
-    return landed, new_history
+    return landed, new_history, n
 
 
 def land_all(files_df: DataFrame, history: RawHistory, work: str) -> LandingReport:
@@ -112,8 +118,8 @@ def land_all(files_df: DataFrame, history: RawHistory, work: str) -> LandingRepo
         if d in bad:
             report.folders.append(FolderLanding(d, None, folder_problems))
             continue
-        landed, history = land_folder(selected, d, history, f"{work}/raw/run={d.isoformat()}")
-        report.folders.append(FolderLanding(d, landed, folder_problems, landed.count()))
+        landed, history, n = land_folder(selected, d, history, f"{work}/raw/run={d.isoformat()}")
+        report.folders.append(FolderLanding(d, landed, folder_problems, n))
     report.history = history
     return report
 
@@ -168,8 +174,10 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
     spark = files_df.sparkSession
     selected = files.stage_parquet(selected_files(files_df), f"{work}/selected")
     dates, bad, problems = folder_verdicts(selected)
-    partials = files.stage_parquet(history_partials(history.read(spark)), f"{work}/partials/base")
-    documents = history.read(spark).count()
+    obs = Observation("history")
+    base = history.read(spark).observe(obs, F.count(F.lit(1)).alias("documents"))
+    partials = files.stage_parquet(history_partials(base), f"{work}/partials/base")
+    documents = int(obs.get["documents"])
     runs = []
     for d in dates:
         folder_problems = problems.filter(F.col("run_date") == F.lit(d)).select("file_path", "problem")
@@ -177,19 +185,21 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
             runs.append(MonthlyRun(d, False, folder_problems, None))
             continue
         tag = d.isoformat()
-        landed, history = land_folder(selected, d, history, f"{work}/raw/run={tag}")
+        landed, history, n_landed = land_folder(selected, d, history, f"{work}/raw/run={tag}")
         partials = files.stage_parquet(
             rollup.merge_partials(partials, history_partials(landed),
                                   keys=settings.METRIC_KEYS), f"{work}/partials/run={tag}")
-        produced = files.stage_parquet(rollup_at(partials, run_instant(d)), f"{work}/produced/run={tag}")
-        daily = files.stage_parquet(
-            rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced, settings.METRIC_KEYS),
-            f"{work}/daily/run={tag}")
-        n_landed = landed.count()
+        produced_obs, table_obs = Observation("produced"), Observation("table")
+        produced = rollup_at(partials, run_instant(d)).observe(
+            produced_obs, F.count(F.lit(1)).alias("n"))
+        upserted = rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced,
+                                         settings.METRIC_KEYS)
+        daily = files.stage_parquet(upserted.observe(table_obs, F.count(F.lit(1)).alias("n")),
+                                    f"{work}/daily/run={tag}")
         documents += n_landed
         counts = quality.counts_frame(spark, [
             ("files_landed", n_landed), ("documents", documents),
-            ("daily_rows", produced.count()), ("table_rows", daily.count())])
+            ("daily_rows", produced_obs.get["n"]), ("table_rows", table_obs.get["n"])])
         runs.append(MonthlyRun(d, True, folder_problems, counts))
     return daily, runs
 

@@ -106,3 +106,37 @@ def test_monthly_runs_keep_placeholders_and_count_relandings(spark, scratch):
     # the empty series leaves a zero dated on each run's day
     assert got[("e", dt.date(2025, 7, 1))] == 0.0 and got[("e", dt.date(2025, 8, 1))] == 0.0
     assert [r.applied for r in runs] == [True, True]
+
+
+def test_incremental_runs_equal_full_rollups(spark, tables_dir, scratch):
+    from ledgerline.plans.metrics import daily_rollup
+    from tests.support import same_multiset
+    work = scratch("monthly-check")
+    base = f"{tables_dir}/raw_json_data.parquet"
+    files = spark.read.parquet(f"{tables_dir}/landing_files.parquet")
+    daily0 = spark.read.parquet(f"{tables_dir}/transformed_metrics.parquet")
+    fast, runs = monthly.monthly_runs(files, monthly.open_raw_history(spark, base), daily0, f"{work}/fast")
+    # brute force: land the same folders, then roll all raw history up from scratch each run
+    history, daily = monthly.open_raw_history(spark, base), daily0
+    selected = monthly.selected_files(files)
+    for r in runs:
+        if not r.applied:
+            continue
+        _, history, _ = monthly.land_folder(selected, r.run_date, history, f"{work}/slow/raw/{r.run_date}")
+        daily = daily_rollup(history.read(spark), daily, monthly.run_instant(r.run_date),
+                             f"{work}/slow/daily/{r.run_date}").table
+    assert same_multiset([tuple(x) for x in fast.collect()], [tuple(x) for x in daily.collect()])
+
+
+def test_replayed_runs_equal_full_rollups(spark, tables_dir, scratch):
+    from ledgerline.plans.metrics import daily_rollup
+    from tests.support import same_multiset
+    work = scratch("replay-check")
+    raw = spark.read.parquet(f"{tables_dir}/raw_json_data.parquet")
+    daily0 = spark.read.parquet(f"{tables_dir}/transformed_metrics.parquet")
+    fast = monthly.replay_rollups(raw, daily0, f"{work}/fast")
+    daily = daily0
+    for run_ts in monthly.landing_runs(raw):
+        upto = raw.filter(F.trunc(F.to_date("loaded_at"), "month") <= F.lit(run_ts.date()))
+        daily = daily_rollup(upto, daily, run_ts, f"{work}/slow/{run_ts.date()}").table
+    assert same_multiset([tuple(x) for x in fast.collect()], [tuple(x) for x in daily.collect()])
