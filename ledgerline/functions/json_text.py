@@ -39,16 +39,25 @@ def canonical_json(text: str | None) -> str | None:
     return json.dumps(_ordered(json.loads(text)), ensure_ascii=True)
 
 
+def _canonical_or_string(text: str) -> str:
+    # Spark reads a JSON string value without its quotes; such text is not
+    # JSON itself and is printed back as the string it was.
+    try:
+        return canonical_json(text)
+    except ValueError:
+        return json.dumps(text, ensure_ascii=True)
+
+
 @pandas_udf(T.StringType())
 def _canonical_json_udf(texts: pd.Series) -> pd.Series:
-    cache: dict[str, str | None] = {}
+    cache: dict[str, str] = {}
     out = []
     for t in texts:
         if t is None:
             out.append(None)
             continue
         if t not in cache:
-            cache[t] = canonical_json(t)
+            cache[t] = _canonical_or_string(t)
         out.append(cache[t])
     return pd.Series(out, dtype=object)
 

@@ -111,6 +111,12 @@ def test_message_text_is_canonical(spark):
     assert canonical_json(got) == got
 
 
+def test_message_string_value_is_printed_as_a_string(spark):
+    raw = spark.createDataFrame([(1, _doc([_series("m", [DAY], [1])], "all good"))],
+                                "id bigint, json_content string")
+    assert flatten.point_records(raw, RUN).first()["message"] == '"all good"'
+
+
 def test_offsets_and_fractions(spark):
     ts = ["2025-03-01T23:30:00+07:00", "2025-03-01T16:59:59.999Z", "2025-03-01T17:00:00.5+00:00",
           "2025-03-01T10:00:00-0800", "2025-03-01T17:00Z"]
