@@ -46,6 +46,14 @@ points AS (
   FROM typed)
 """
 
+PLACEHOLDER_ROWS = f"""WITH {POINTS}
+SELECT id, (SELECT run_date FROM run) AS runtime_date, count(*) FILTER (WHERE ts IS NULL)::BIGINT AS points,
+       avg(CASE WHEN ts IS NULL AND NOT isnan(load_time) THEN load_time END) AS load_time
+FROM points WHERE id IS NOT NULL
+GROUP BY id
+HAVING count(*) FILTER (WHERE ts IS NULL) > 0
+   AND count(*) FILTER (WHERE ts IS NOT NULL AND runtime_date = (SELECT run_date FROM run)) = 0"""
+
 DAILY_MEDIAN = f"""WITH {POINTS}
 SELECT id, runtime_date, median(load_time) AS median_minutes, count(*)::BIGINT AS points
 FROM points WHERE id IS NOT NULL AND NOT isnan(load_time) GROUP BY id, runtime_date"""

@@ -255,6 +255,27 @@ def metric_late_points(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("late_points"), F.min("runtime_date").alias("earliest_date"))
 
 
+def metric_placeholder_rows(spark: SparkSession, tables_dir: str,
+                            run_ts: datetime | None = None) -> DataFrame:
+    """Daily rows of the latest run made only of filler points.
+
+    A series without timestamps (or with fewer timestamps than values) yields
+    points dated on the run's own day; where a metric has no real point on
+    that day, its daily row is a placeholder that reports a made-up mean.
+    One row per such metric: the run day, the filler points and their mean."""
+    raw = _raw(spark, tables_dir)
+    run_ts = run_ts or latest_landing_run(raw)
+    run_date = mf.run_local_date(run_ts)
+    pts = _with_id(flatten.flatten_metrics(raw, None))
+    blank = F.col("runtime_date").isNull()
+    per_id = pts.groupBy("id").agg(
+        F.count_if(blank).alias("points"),
+        F.count_if(F.col("runtime_date") == F.lit(run_date)).alias("_real"),
+        F.avg(F.when(blank, mf.nan_to_null("load_time"))).alias("load_time"))
+    return per_id.filter((F.col("points") > 0) & (F.col("_real") == 0)).select(
+        "id", F.lit(run_date).alias("runtime_date"), "points", "load_time")
+
+
 # --------------------------------------------------------------------------- documents
 
 def metric_doc_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -35,6 +35,7 @@ def reference_sql() -> dict[str, str]:
         "shipment_status_by_run": s.STATUS_BY_RUN,
         "shipment_version_history": s.VERSION_HISTORY,
         "metric_daily_median": m.DAILY_MEDIAN,
+        "metric_placeholder_rows": m.PLACEHOLDER_ROWS,
         "metric_weekly_rollup": m.WEEKLY_MEANS,
         "metric_monthly_rollup": m.MONTHLY_MEANS,
         "metric_hourly_profile": m.HOURLY_PROFILE,
