@@ -56,7 +56,7 @@ class RawHistory:
         obs = Observation("landed")
         out = rows.select(*settings.RAW_DOCUMENT_SCHEMA.fieldNames()) \
             .observe(obs, F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
-        out.write.mode("overwrite").parquet(path)
+        out.write.mode("errorifexists").parquet(path)
         landed = obs.get
         top = landed.get("m")
         return RawHistory(self.paths + [path], max(self.max_id, top or self.max_id)), int(landed["n"])

@@ -80,12 +80,13 @@ def validate_snapshot(snapshot: DataFrame,
 def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir: str,
              rules: Mapping[str, Mapping[str, str]] = settings.SHIPMENT_CLEANSE_RULES,
              max_lengths: Mapping[str, int] = settings.SHIPMENT_MAX_LENGTHS,
-             touch: str = "always") -> SyncRunResult:
+             touch: str = "always", replace: bool = False) -> SyncRunResult:
     """Apply one snapshot: validate, then cleanse, upsert and soft-delete.
 
     Validation runs before any write; an empty or rejected snapshot leaves
     the table untouched. The new table goes to ``out_dir``, never over its
-    input; change counts are observed while it is written."""
+    input (an existing ``out_dir`` is an error unless ``replace``); change
+    counts are observed while it is written."""
     violations = validate_snapshot(snapshot, rules, max_lengths)
     if snapshot.isEmpty():
         return SyncRunResult(target, "empty", violations)
@@ -102,7 +103,7 @@ def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir:
         F.count_if(c.isin("update", "revive")).alias("updated"),
         F.count_if(c == "revive").alias("revived"),
         F.count_if(c == "delete").alias("soft_deleted"))
-    table = files.stage_parquet(merged.select(*settings.SYNCED_COLUMNS), out_dir)
+    table = files.stage_parquet(merged.select(*settings.SYNCED_COLUMNS), out_dir, replace)
     return SyncRunResult(table, "applied", violations, dict(obs.get), out_dir)
 
 
@@ -182,7 +183,7 @@ def shipment_source_extract(spark: SparkSession, tables_dir: str, run_id: int |
     if extract.isEmpty():
         return extract
     stage = stage_dir or tables.work_dir(spark, "extract")
-    return files.stage_parquet(extract, f"{stage}/current")
+    return files.stage_parquet(extract, f"{stage}/current", replace=True)
 
 
 # --------------------------------------------------------------------------- extracts

@@ -10,22 +10,29 @@ from pyspark.sql import types as T
 from ledgerline import settings
 
 
-def stage_parquet(df: DataFrame, path: str) -> DataFrame:
-    """Write a stage's result as Parquet, replacing the previous stage, and read it back.
+def _mode(replace: bool) -> str:
+    return "overwrite" if replace else "errorifexists"
+
+
+def stage_parquet(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
+    """Write a stage's result as Parquet and read it back.
 
     Reading back cuts the lineage: a lost executor recomputes from the staged
-    files, not from the start of the job."""
-    df.write.mode("overwrite").parquet(path)
+    files, not from the start of the job. An existing path is an error unless
+    ``replace`` is set, for folders the job itself owns and rewrites (the
+    previous stage, or a replayed batch's own output)."""
+    df.write.mode(_mode(replace)).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
-def stage_json(df: DataFrame, path: str, schema: T.StructType = settings.POINT_SCHEMA) -> DataFrame:
+def stage_json(df: DataFrame, path: str, schema: T.StructType = settings.POINT_SCHEMA,
+               replace: bool = False) -> DataFrame:
     """Hand records over as JSON lines and read them back under a fixed schema.
 
     JSON lines split across tasks, unlike one large array. NaN is written as
     the bare token NaN, which the reader accepts again."""
     out = df.select(*[F.col(f.name) for f in schema.fields])
-    out.write.mode("overwrite").option("ignoreNullFields", "false") \
+    out.write.mode(_mode(replace)).option("ignoreNullFields", "false") \
         .option("dateFormat", "yyyy-MM-dd").json(path)
     return (df.sparkSession.read.schema(schema)
             .option("allowNonNumericNumbers", "true").option("dateFormat", "yyyy-MM-dd")

@@ -71,7 +71,7 @@ def upsert_jdbc(df: DataFrame, url: str, table: str, keys: list[str], update_col
     writer = df.write.format("jdbc").option("url", url).option("dbtable", staging)
     for k, v in opts.items():
         writer = writer.option(k, v)
-    writer.mode("overwrite").save()
+    writer.mode("errorifexists").save()
     jvm = spark.sparkContext._jvm
     props = jvm.java.util.Properties()
     for k in ("user", "password"):

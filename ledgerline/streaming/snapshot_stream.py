@@ -48,7 +48,8 @@ def _apply_batch(spark: SparkSession, out_dir: str, start_path: str):
             run_ts = m["run_ts"]
             run_ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=timezone.utc)
             snapshot = spark.read.parquet(m["snapshot_path"]).select(*settings.SHIPMENT_COLUMNS)
-            sync_run(table, snapshot, run_ts, run_folder(out_dir, m["run_id"]))
+            # a run seen again after a restart rewrites its own folder
+            sync_run(table, snapshot, run_ts, run_folder(out_dir, m["run_id"]), replace=True)
     return apply
 
 
