@@ -85,7 +85,7 @@ class LandingReport:
     history: RawHistory | None = None
 
 
-def folder_verdicts(selected: DataFrame) -> tuple[list[date], set[date], DataFrame]:
+def folder_outcomes(selected: DataFrame) -> tuple[list[date], set[date], DataFrame]:
     """Validate every selected file once; return the run dates in order, the
     dates of folders holding an invalid file, and the problems."""
     problems = landing.validate_files(selected).select("run_date", "file_path", "problem")
@@ -111,7 +111,7 @@ def land_folder(selected: DataFrame, run_date: date, history: RawHistory, out_di
 def land_all(files_df: DataFrame, history: RawHistory, work: str) -> LandingReport:
     """Land each run folder in date order; a folder with any invalid file lands nothing."""
     selected = files.stage_parquet(selected_files(files_df), f"{work}/selected")
-    dates, bad, problems = folder_verdicts(selected)
+    dates, bad, problems = folder_outcomes(selected)
     report = LandingReport()
     for d in dates:
         folder_problems = problems.filter(F.col("run_date") == F.lit(d)).select("file_path", "problem")
@@ -173,7 +173,7 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
     landed and merges them into the partials of earlier history."""
     spark = files_df.sparkSession
     selected = files.stage_parquet(selected_files(files_df), f"{work}/selected")
-    dates, bad, problems = folder_verdicts(selected)
+    dates, bad, problems = folder_outcomes(selected)
     obs = Observation("history")
     base = history.read(spark).observe(obs, F.count(F.lit(1)).alias("documents"))
     partials = files.stage_parquet(history_partials(base), f"{work}/partials/base")
