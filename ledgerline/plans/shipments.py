@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -86,25 +87,31 @@ def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir:
     Validation runs before any write; an empty or rejected snapshot leaves
     the table untouched. The new table goes to ``out_dir``, never over its
     input (an existing ``out_dir`` is an error unless ``replace``); change
-    counts are observed while it is written."""
-    violations = validate_snapshot(snapshot, rules, max_lengths)
-    if snapshot.isEmpty():
-        return SyncRunResult(target, "empty", violations)
-    found = violations.filter(F.col("violations") > 0).limit(1).count()
-    if found:
-        return SyncRunResult(target, "rejected", violations)
-    if out_dir.rstrip("/") in {p.rstrip("/") for p in target.inputFiles()}:
-        raise ValueError("the synced table must be written to a new location")
-    obs = Observation("sync")
-    c = F.col("_change")
-    merged = merge.merge_snapshot(target, merge.prepare_snapshot(snapshot, rules), run_ts,
-                                  touch=touch).observe(
-        obs, F.count_if(c == "insert").alias("inserted"),
-        F.count_if(c.isin("update", "revive")).alias("updated"),
-        F.count_if(c == "revive").alias("revived"),
-        F.count_if(c == "delete").alias("soft_deleted"))
-    table = files.stage_parquet(merged.select(*settings.SYNCED_COLUMNS), out_dir, replace)
-    return SyncRunResult(table, "applied", violations, dict(obs.get), out_dir)
+    counts are observed while it is written. The snapshot is shuffled by id
+    once and kept, so the rule checks and the merge join share that shuffle."""
+    rows = snapshot.select(*settings.SHIPMENT_COLUMNS).repartition("id").dropDuplicates() \
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        cleansed = cleanse_columns(rows, rules)
+        violations = quality.check_contract(cleansed, settings.SHIPMENT_KEYS,
+                                            not_null=["id", "customer_id"], max_lengths=max_lengths)
+        if rows.isEmpty():
+            return SyncRunResult(target, "empty", violations)
+        if violations.filter(F.col("violations") > 0).limit(1).count():
+            return SyncRunResult(target, "rejected", violations)
+        if out_dir.rstrip("/") in {p.rstrip("/") for p in target.inputFiles()}:
+            raise ValueError("the synced table must be written to a new location")
+        obs = Observation("sync")
+        c = F.col("_change")
+        merged = merge.merge_snapshot(target, cleansed, run_ts, touch=touch).observe(
+            obs, F.count_if(c == "insert").alias("inserted"),
+            F.count_if(c.isin("update", "revive")).alias("updated"),
+            F.count_if(c == "revive").alias("revived"),
+            F.count_if(c == "delete").alias("soft_deleted"))
+        table = files.stage_parquet(merged.select(*settings.SYNCED_COLUMNS), out_dir, replace)
+        return SyncRunResult(table, "applied", violations, dict(obs.get), out_dir)
+    finally:
+        rows.unpersist()
 
 
 def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, touch: str = "always"

@@ -24,8 +24,12 @@ def spread(df: DataFrame) -> DataFrame:
 
     For per-row work much heavier than moving the row, such as parsing and
     exploding documents. Inputs already split finer are left as they are."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        parts = df.rdd.getNumPartitions()
+    except Exception:
+        return df  # sessions without RDD access keep the input's own split
+    if parts >= cores:
         return df
     return df.repartition(cores)
 
