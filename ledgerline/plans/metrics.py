@@ -85,7 +85,7 @@ def daily_rollup(raw: DataFrame, target: DataFrame, run_ts: datetime, out_dir: s
     table is written to ``out_dir`` (never over its input). Stage counts are
     gathered by observers during the writes, without extra passes."""
     spark = raw.sparkSession
-    if out_dir.rstrip("/") in {p.rstrip("/") for p in target.inputFiles()}:
+    if tables.reads_from(target, out_dir) or tables.reads_from(raw, out_dir):
         raise ValueError("the daily table must be written to a new location")
     obs_docs, obs_points = Observation("documents"), Observation("points")
     obs_daily, obs_table = Observation("daily"), Observation("table")

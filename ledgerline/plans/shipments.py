@@ -99,7 +99,7 @@ def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir:
             return SyncRunResult(target, "empty", violations)
         if violations.filter(F.col("violations") > 0).limit(1).count():
             return SyncRunResult(target, "rejected", violations)
-        if out_dir.rstrip("/") in {p.rstrip("/") for p in target.inputFiles()}:
+        if tables.reads_from(target, out_dir):
             raise ValueError("the synced table must be written to a new location")
         obs = Observation("sync")
         c = F.col("_change")

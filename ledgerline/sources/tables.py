@@ -51,6 +51,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def reads_from(df: DataFrame, folder: str) -> bool:
+    """True when any file ``df`` reads lies in ``folder`` (scheme ignored)."""
+    def bare(p: str) -> str:
+        return p.split(":", 1)[1].lstrip("/") if ":" in p.split("/", 1)[0] else p.lstrip("/")
+    root = bare(folder.rstrip("/")) + "/"
+    return any(bare(f).startswith(root) for f in df.inputFiles())
+
+
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder under the checkpoint root for one job run."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

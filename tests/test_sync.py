@@ -169,3 +169,12 @@ def test_merge_statement_text():
                    "s.runtime_date) WHEN MATCHED THEN UPDATE SET load_time = s.load_time WHEN NOT "
                    "MATCHED THEN INSERT (id, runtime_date, load_time) VALUES (s.id, s.runtime_date, "
                    "s.load_time)")
+
+
+def test_sync_refuses_to_write_over_its_input(spark, scratch):
+    path = scratch("table")
+    spark.createDataFrame([(1, 1, "A", "X", "Y", W[1], W[1], None)], SYNCED_DDL).write.parquet(path)
+    target = spark.read.parquet(path)
+    with pytest.raises(ValueError):
+        shipments.sync_run(target, _snap(spark, [(2, 1, "A", "X", "Y")]), T[2], path, replace=True)
+    assert rows(spark.read.parquet(path)) == [(1, 1, "A", "X", "Y", W[1], W[1], None)]
