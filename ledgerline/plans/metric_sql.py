@@ -142,3 +142,53 @@ SELECT file_path,
        coalesce(regexp_full_match(folder, 'inbox/run=\d{4}-\d{2}-\d{2}')
                 AND lower(file_name) LIKE '%.json', FALSE) AS selected
 FROM landing_files"""
+
+# Selected landing files that must not land, with the first rule each breaks.
+# Bare NaN or Infinity tokens are not JSON.
+FILE_PROBLEMS = r"""
+WITH sel AS (
+  SELECT file_path, content FROM landing_files
+  WHERE regexp_full_match(folder, 'inbox/run=\d{4}-\d{2}-\d{2}') AND lower(file_name) LIKE '%.json'),
+parsed AS (
+  SELECT file_path, content,
+         json_valid(content) AND NOT regexp_matches(
+           regexp_replace(content, '"(\\.|[^"\\])*"', '""', 'g'), '(^|[^A-Za-z])(NaN|-?Infinity)([^A-Za-z]|$)')
+           AS valid
+  FROM sel),
+typed AS (
+  SELECT file_path, content, valid,
+         CASE WHEN valid THEN json_type(content::JSON) END AS top,
+         CASE WHEN valid THEN json_extract(content::JSON, '$.MetricDataResults') END AS mdr,
+         CASE WHEN valid THEN json_exists(content::JSON, '$.MetricDataResults') END AS has_mdr
+  FROM parsed),
+elements AS (
+  SELECT file_path, unnest(CAST(mdr AS JSON[])) AS e
+  FROM typed WHERE top = 'OBJECT' AND json_type(mdr) = 'ARRAY'),
+element_checks AS (
+  SELECT file_path,
+         bool_or(json_type(e) <> 'OBJECT'
+                 OR coalesce(json_type(e -> 'Timestamps') NOT IN ('NULL', 'ARRAY'), FALSE)
+                 OR coalesce(json_type(e -> 'Values') NOT IN ('NULL', 'ARRAY'), FALSE)) AS bad_series
+  FROM elements GROUP BY file_path),
+stamps AS (
+  SELECT file_path, unnest(CAST(e -> 'Timestamps' AS JSON[])) AS t
+  FROM elements WHERE json_type(e) = 'OBJECT' AND json_type(e -> 'Timestamps') = 'ARRAY'),
+stamp_checks AS (
+  SELECT file_path, bool_or(NOT (
+      json_type(t) = 'NULL'
+      OR (json_type(t) = 'VARCHAR' AND (
+            json_extract_string(t, '$') = ''
+            OR (regexp_full_match(json_extract_string(t, '$'),
+                  '\d{4}-\d{2}-\d{2}(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?)?')
+                AND TRY_CAST(json_extract_string(t, '$') AS TIMESTAMPTZ) IS NOT NULL))))) AS bad_stamp
+  FROM stamps GROUP BY file_path)
+SELECT file_path, problem FROM (
+  SELECT t.file_path,
+         CASE WHEN regexp_full_match(t.content, '\s*') THEN 'empty'
+              WHEN NOT t.valid THEN 'not_json'
+              WHEN t.top <> 'OBJECT' THEN 'not_object'
+              WHEN t.has_mdr AND coalesce(json_type(t.mdr), 'NULL') <> 'ARRAY' THEN 'bad_series_list'
+              WHEN coalesce(ec.bad_series, FALSE) THEN 'bad_series'
+              WHEN coalesce(sc.bad_stamp, FALSE) THEN 'bad_timestamp' END AS problem
+  FROM typed t LEFT JOIN element_checks ec USING (file_path) LEFT JOIN stamp_checks sc USING (file_path))
+WHERE problem IS NOT NULL"""

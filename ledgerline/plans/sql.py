@@ -46,4 +46,5 @@ def reference_sql() -> dict[str, str]:
         "raw_duplicate_landings": m.DUPLICATE_LANDINGS,
         "metric_doc_quality": m.DOCUMENT_PROFILE,
         "metric_file_listing": m.FILE_LISTING,
+        "metric_file_validation": m.FILE_PROBLEMS,
     }

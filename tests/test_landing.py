@@ -3,11 +3,12 @@
 import datetime as dt
 import json
 
+import duckdb
 from pyspark.sql import functions as F
 
 from ledgerline import settings
 from ledgerline.operators import landing
-from ledgerline.plans import monthly
+from ledgerline.plans import metric_sql, monthly
 from tests.support import utc
 
 FILE_DDL = "file_path string, folder string, file_name string, content string, arrived_at timestamp"
@@ -53,6 +54,10 @@ def test_validation_problems(spark):
     df = _files(spark, [(f"inbox/run=2025-07-01/{k}", v) for k, v in cases.items()])
     sel = landing.list_landing_files(df)
     got = {r["file_name"]: r["problem"] for r in landing.validate_files(sel).collect()}
+    con = duckdb.connect()
+    con.register("landing_files", df.toPandas())
+    in_sql = {p.rsplit("/", 1)[1]: problem for p, problem in con.sql(metric_sql.FILE_PROBLEMS).fetchall()}
+    assert in_sql == got
     assert got == {"blank.json": "empty", "zero.json": "empty", "bad.json": "not_json",
                    "two.json": "not_json", "array.json": "not_object",
                    "nulllist.json": "bad_series_list", "objlist.json": "bad_series_list",
