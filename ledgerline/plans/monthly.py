@@ -62,6 +62,19 @@ class RawHistory:
         return RawHistory(self.paths + [path], max(self.max_id, top or self.max_id)), int(landed["n"])
 
 
+def land_documents(docs: DataFrame, history: RawHistory, run_ts: datetime, path: str
+                   ) -> tuple[DataFrame, RawHistory]:
+    """Append documents (``file_name``, ``json_content``), for example from
+    ``scan_json_files``, to the raw history: ids above every existing id in
+    file-name order, ``loaded_at`` the run's UTC wall time. Never deduplicates."""
+    stamp = run_ts.astimezone(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
+    rows = docs.select("file_name", "json_content",
+                       F.lit(stamp).cast("timestamp_ntz").alias("loaded_at"))
+    rows = landing.assign_ids(rows, history.max_id, ["file_name", "json_content"])
+    new_history, _ = history.append(rows, path)
+    return docs.sparkSession.read.parquet(path), new_history
+
+
 def open_raw_history(spark: SparkSession, base_path: str) -> RawHistory:
     m = spark.read.parquet(base_path).agg(F.max("id").alias("m")).first()["m"]
     return RawHistory([base_path], int(m or 0))

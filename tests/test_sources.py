@@ -70,3 +70,25 @@ def test_check_contract_counts_every_rule(spark):
     assert got == {("duplicate_key", "id"): 1, ("not_null", "customer_id"): 1,
                    ("not_null", "created_at"): 1, ("max_length", "last_status"): 1,
                    ("time_order", "updated_at"): 1}
+
+
+def test_files_on_disk_land_and_roll_up(spark, tmp_path, scratch):
+    import json
+    from ledgerline.plans import monthly
+    docs = {"a.json": {"MetricDataResults": [{"Id": "m", "Timestamps": ["2025-07-01T01:00:00Z"],
+                                              "Values": [60000]}]},
+            "b.JSON": {"MetricDataResults": [{"Id": "m", "Timestamps": ["2025-07-01T02:00:00Z"],
+                                              "Values": [180000]}], "Messages": []}}
+    for name, doc in docs.items():
+        (tmp_path / name).write_text(json.dumps(doc, indent=2))
+    work = scratch("files")
+    spark.createDataFrame([(7, "old.json", json.dumps({"MetricDataResults": []}), dt.datetime(2025, 6, 1))],
+                          settings.RAW_DOCUMENT_SCHEMA).write.parquet(f"{work}/base")
+    history = monthly.open_raw_history(spark, f"{work}/base")
+    landed, history = monthly.land_documents(files.scan_json_files(spark, str(tmp_path)), history,
+                                             utc(2025, 8, 1), f"{work}/landed")
+    got = sorted((r["file_name"], r["loaded_at"]) for r in landed.collect())
+    assert got == [("a.json", dt.datetime(2025, 8, 1)), ("b.JSON", dt.datetime(2025, 8, 1))]
+    assert min(r["id"] for r in landed.collect()) > 7 and history.max_id > 7
+    daily = rollup.daily_means(flatten.flatten_metrics(history.read(spark), utc(2025, 8, 1))).collect()
+    assert [(r["id"], r["load_time"]) for r in daily] == [("m", 2.0)]
