@@ -192,3 +192,62 @@ SELECT file_path, problem FROM (
               WHEN coalesce(sc.bad_stamp, FALSE) THEN 'bad_timestamp' END AS problem
   FROM typed t LEFT JOIN element_checks ec USING (file_path) LEFT JOIN stamp_checks sc USING (file_path))
 WHERE problem IS NOT NULL"""
+
+# The rolled-up daily table without its messages: the day means of all landed
+# documents, upserted over the prior daily table (whose same-key rows are copies).
+DAILY_TABLE = POINTS + r""",
+produced AS (
+  SELECT id, runtime_date, avg(CASE WHEN isnan(load_time) THEN NULL ELSE load_time END) AS load_time
+  FROM points WHERE id IS NOT NULL GROUP BY id, runtime_date),
+prior AS (SELECT DISTINCT id, runtime_date, load_time FROM transformed_metrics),
+base AS (
+  SELECT * FROM produced
+  UNION ALL
+  SELECT p.* FROM prior p
+  WHERE NOT EXISTS (SELECT 1 FROM produced q WHERE q.id = p.id AND q.runtime_date = p.runtime_date))
+"""
+
+TRAILING_AVERAGE = f"""WITH {DAILY_TABLE}
+SELECT id, runtime_date, load_time, avg(load_time) OVER w AS trailing_7d,
+       count(load_time) OVER w::INTEGER AS days_in_window
+FROM base
+WINDOW w AS (PARTITION BY id ORDER BY runtime_date
+             RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW)"""
+
+DAILY_ANOMALIES = f"""WITH {DAILY_TABLE},
+scored AS (
+  SELECT id, runtime_date, load_time, median(load_time) OVER w AS baseline, count(load_time) OVER w AS n
+  FROM base WHERE load_time IS NOT NULL
+  WINDOW w AS (PARTITION BY id ORDER BY runtime_date
+               RANGE BETWEEN INTERVAL 14 DAYS PRECEDING AND INTERVAL 1 DAYS PRECEDING))
+SELECT id, runtime_date, load_time, baseline,
+       CASE WHEN baseline = 0 THEN NULL ELSE load_time / baseline END AS ratio
+FROM scored WHERE n >= 7 AND load_time > 2 * baseline"""
+
+TOP_SLOWEST_DAYS = f"""WITH {DAILY_TABLE}
+SELECT id, rank, runtime_date, load_time FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY load_time DESC, runtime_date)::INTEGER AS rank
+  FROM base WHERE load_time IS NOT NULL)
+WHERE rank <= 3"""
+
+COVERAGE_GAPS = f"""WITH {DAILY_TABLE},
+days AS (SELECT DISTINCT id, runtime_date FROM base),
+prev AS (SELECT id, runtime_date, lag(runtime_date) OVER (PARTITION BY id ORDER BY runtime_date) AS p FROM days)
+SELECT id, p + 1 AS gap_start, runtime_date - 1 AS gap_end, (runtime_date - p - 1)::INTEGER AS days
+FROM prev WHERE runtime_date - p > 1"""
+
+DAILY_RULE_VIOLATIONS = f"""WITH {DAILY_TABLE}
+SELECT 'duplicate_key' AS rule, 'id, runtime_date' AS "column",
+       (SELECT count(*) FROM (SELECT id, runtime_date FROM base GROUP BY ALL HAVING count(*) > 1))::BIGINT
+         AS violations
+UNION ALL SELECT 'not_null', 'id', count(*) FILTER (WHERE id IS NULL) FROM base
+UNION ALL SELECT 'not_null', 'runtime_date', count(*) FILTER (WHERE runtime_date IS NULL) FROM base
+UNION ALL SELECT 'max_length', 'id', count(*) FILTER (WHERE length(id) > 50) FROM base"""
+
+STAGE_COUNTS = f"""WITH {DAILY_TABLE}
+SELECT 'documents' AS stage, (SELECT count(*) FROM raw_json_data)::BIGINT AS rows
+UNION ALL SELECT 'series', (SELECT count(*) FROM series)::BIGINT
+UNION ALL SELECT 'points', (SELECT count(*) FROM points)::BIGINT
+UNION ALL SELECT 'points_with_id', (SELECT count(*) FROM points WHERE id IS NOT NULL)::BIGINT
+UNION ALL SELECT 'daily_rows', (SELECT count(*) FROM produced)::BIGINT
+UNION ALL SELECT 'table_rows', (SELECT count(*) FROM base)::BIGINT"""

@@ -47,4 +47,10 @@ def reference_sql() -> dict[str, str]:
         "metric_doc_quality": m.DOCUMENT_PROFILE,
         "metric_file_listing": m.FILE_LISTING,
         "metric_file_validation": m.FILE_PROBLEMS,
+        "metric_trailing_average": m.TRAILING_AVERAGE,
+        "metric_daily_anomalies": m.DAILY_ANOMALIES,
+        "metric_top_slowest_days": m.TOP_SLOWEST_DAYS,
+        "metric_coverage_gaps": m.COVERAGE_GAPS,
+        "metric_id_contract_check": m.DAILY_RULE_VIOLATIONS,
+        "metric_stage_counts": m.STAGE_COUNTS,
     }
