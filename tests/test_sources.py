@@ -92,3 +92,10 @@ def test_files_on_disk_land_and_roll_up(spark, tmp_path, scratch):
     assert min(r["id"] for r in landed.collect()) > 7 and history.max_id > 7
     daily = rollup.daily_means(flatten.flatten_metrics(history.read(spark), utc(2025, 8, 1))).collect()
     assert [(r["id"], r["load_time"]) for r in daily] == [("m", 2.0)]
+
+
+def test_command_line_lists_every_job():
+    from ledgerline.__main__ import jobs
+    names = set(jobs())
+    assert {"shipment_sync_replay", "metric_daily_rollup", "metric_monthly_run",
+            "raw_duplicate_landings", "metric_file_validation"} <= names
