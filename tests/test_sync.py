@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from ledgerline import settings
 from ledgerline.operators import history, merge
 from ledgerline.plans import shipments
 from tests.support import SHIPMENT_DDL, SYNCED_DDL, rows, utc, wall
