@@ -81,8 +81,10 @@ def validate_snapshot(snapshot: DataFrame,
 def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir: str,
              rules: Mapping[str, Mapping[str, str]] = settings.SHIPMENT_CLEANSE_RULES,
              max_lengths: Mapping[str, int] = settings.SHIPMENT_MAX_LENGTHS,
-             touch: str = "always", replace: bool = False) -> SyncRunResult:
-    """Apply one snapshot: validate, then cleanse, upsert and soft-delete.
+             touch: str = "always", replace: bool = False,
+             soft_delete: bool = True) -> SyncRunResult:
+    """Apply one snapshot: validate, then cleanse, upsert and (unless
+    ``soft_delete`` is off) soft-delete.
 
     Validation runs before any write; an empty or rejected snapshot leaves
     the table untouched. The new table goes to ``out_dir``, never over its
@@ -103,7 +105,8 @@ def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir:
             raise ValueError("the synced table must be written to a new location")
         obs = Observation("sync")
         c = F.col("_change")
-        merged = merge.merge_snapshot(target, cleansed, run_ts, touch=touch).observe(
+        merged = merge.merge_snapshot(target, cleansed, run_ts, soft_delete=soft_delete,
+                                      touch=touch).observe(
             obs, F.count_if(c == "insert").alias("inserted"),
             F.count_if(c.isin("update", "revive")).alias("updated"),
             F.count_if(c == "revive").alias("revived"),
@@ -134,11 +137,15 @@ def shipment_sync_changed_touch(spark: SparkSession, tables_dir: str,
 
 
 def shipment_upsert_only(spark: SparkSession, tables_dir: str, run_id: int | None = None) -> DataFrame:
-    """Insert and overwrite from a cleansed snapshot; nothing is soft-deleted."""
+    """Insert and overwrite from a cleansed snapshot; nothing is soft-deleted.
+
+    The snapshot is validated first, as for the full sync: a snapshot with
+    conflicting rows for one id would otherwise yield two rows for it."""
     runs = _runs(spark, tables_dir)
     rid = _pick_run(runs, run_id)
-    snap = merge.prepare_snapshot(snapshot_of(_snapshots(spark, tables_dir), rid))
-    return merge.upsert_audited(_target(spark, tables_dir), snap, run_instant(runs, rid))
+    return sync_run(_target(spark, tables_dir), snapshot_of(_snapshots(spark, tables_dir), rid),
+                    run_instant(runs, rid), tables.work_dir(spark, f"upsert-{rid}"),
+                    soft_delete=False).table
 
 
 def shipment_soft_delete_only(spark: SparkSession, tables_dir: str,
