@@ -46,3 +46,11 @@ def test_history_shuffles_snapshots_once(spark, tables_dir):
 def test_metric_reports_prune_the_message_helper(spark, tables_dir):
     plan = _plan(metrics.metric_daily_median(spark, tables_dir))
     assert "ArrowEvalPython" not in plan
+
+
+def test_message_helper_runs_per_document_before_the_explode(spark, tables_dir):
+    lines = _plan(metrics.metric_daily_means(spark, tables_dir)).splitlines()
+    generates = [i for i, ln in enumerate(lines) if "Generate" in ln]
+    helper = [i for i, ln in enumerate(lines) if "ArrowEvalPython" in ln]
+    # deeper plan nodes print further down: the helper sits below both generators
+    assert len(helper) == 1 and len(generates) == 2 and helper[0] > max(generates)
