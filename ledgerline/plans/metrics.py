@@ -22,11 +22,12 @@ from ledgerline.sources import files, tables
 
 # --------------------------------------------------------------------------- helpers
 
-def latest_landing_run(raw: DataFrame) -> datetime:
-    """Instant of the latest landing run: 00:00 UTC on the first of its month."""
+def latest_landing_run(raw: DataFrame) -> datetime | None:
+    """Instant of the latest landing run: 00:00 UTC on the first of its month.
+    None for an empty raw table, which has no blank timestamps to date."""
     row = raw.agg(F.max("loaded_at").alias("m")).first()
     if row is None or row["m"] is None:
-        raise ValueError("the raw table is empty; pass run_ts explicitly")
+        return None
     m = row["m"]
     return datetime(m.year, m.month, 1, tzinfo=timezone.utc)
 
@@ -265,6 +266,8 @@ def metric_placeholder_rows(spark: SparkSession, tables_dir: str,
     One row per such metric: the run day, the filler points and their mean."""
     raw = _raw(spark, tables_dir)
     run_ts = run_ts or latest_landing_run(raw)
+    if run_ts is None:
+        return spark.createDataFrame([], "id string, runtime_date date, points bigint, load_time double")
     run_date = mf.run_local_date(run_ts)
     pts = _with_id(flatten.flatten_metrics(raw, None))
     blank = F.col("runtime_date").isNull()

@@ -179,3 +179,16 @@ def test_window_reports(spark):
     assert top == [(1, 8), (2, 12), (3, 1)]
     fc = rollup.trend_forecast(daily).collect()
     assert len(fc) == 7 and all(r["load_time_forecast"] >= 0 for r in fc)
+
+
+def test_empty_raw_table_leaves_the_daily_table(spark, scratch):
+    from ledgerline import settings
+    from ledgerline.plans import metrics
+    work = scratch("empty")
+    spark.createDataFrame([], settings.RAW_DOCUMENT_SCHEMA).write.parquet(f"{work}/raw_json_data.parquet")
+    spark.createDataFrame([("m", D(2025, 1, 1), 1.0, "[]")], settings.DAILY_SCHEMA) \
+        .write.parquet(f"{work}/transformed_metrics.parquet")
+    assert [tuple(r) for r in metrics.metric_daily_rollup(spark, work).collect()] == \
+        [("m", D(2025, 1, 1), 1.0, "[]")]
+    assert metrics.metric_points(spark, work).count() == 0
+    assert metrics.metric_placeholder_rows(spark, work).count() == 0
