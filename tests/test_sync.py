@@ -177,3 +177,13 @@ def test_sync_refuses_to_write_over_its_input(spark, scratch):
     with pytest.raises(ValueError):
         shipments.sync_run(target, _snap(spark, [(2, 1, "A", "X", "Y")]), T[2], path, replace=True)
     assert rows(spark.read.parquet(path)) == [(1, 1, "A", "X", "Y", W[1], W[1], None)]
+
+
+def test_no_snapshot_rows_leave_the_table(spark):
+    target, _, runs = _runs_frames(spark)
+    empty = spark.createDataFrame([], "run_id int, " + SHIPMENT_DDL)
+    h = history.sync_history(target, empty, runs)
+    assert {r["outcome"] for r in h.plan.rows} == {"empty"}
+    assert rows(h.final_table()) == rows(target)
+    assert h.events().count() == 0
+    h.release()
