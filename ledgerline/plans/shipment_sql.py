@@ -278,22 +278,25 @@ SELECT run_id, p_last_status AS from_status, last_status AS to_status, count(*):
 FROM nb WHERE prev_seq = seq - 1 AND p_last_status <> last_status
 GROUP BY run_id, p_last_status, last_status"""
 
-# Live rows per status after every run, from each key's state run by run.
+# Live rows per status after every run: the starting live rows plus every
+# change up to and including the run (+1 for the status a row takes, -1 for
+# the status it leaves).
 STATUS_BY_RUN = f"""WITH {_HISTORY},
-done AS (SELECT r.run_id, (SELECT count(*) FROM applied a WHERE a.run_id <= r.run_id) AS k
-         FROM runs r),
-keys AS (SELECT id FROM pres UNION SELECT id FROM shipments_dwh),
-state AS (
-  SELECT dn.run_id, ky.id,
-         (SELECT max(p.seq) FROM pres p WHERE p.id = ky.id AND p.seq <= dn.k) AS s, dn.k
-  FROM done dn, keys ky),
-live AS (
-  SELECT st.run_id, CASE WHEN st.s IS NOT NULL THEN p.last_status ELSE d.last_status END AS last_status
-  FROM state st LEFT JOIN pres p ON p.id = st.id AND p.seq = st.s
-  LEFT JOIN shipments_dwh d ON d.id = st.id
-  WHERE (st.s IS NOT NULL AND st.s = st.k)
-     OR (st.s IS NULL AND d.id IS NOT NULL AND d.deleted_at IS NULL AND st.k = 0))
-SELECT run_id, last_status, count(*)::BIGINT AS shipments FROM live GROUP BY run_id, last_status"""
+ordered AS (SELECT run_id, row_number() OVER (ORDER BY run_id) AS idx FROM runs),
+changes AS (
+  SELECT o.idx, e.last_status AS status, 1 AS d
+  FROM events e JOIN ordered o USING (run_id) WHERE e.change_type IN ('insert', 'revive', 'update')
+  UNION ALL
+  SELECT o.idx, e.before_status, -1
+  FROM events e JOIN ordered o USING (run_id) WHERE e.change_type = 'update'
+  UNION ALL
+  SELECT o.idx, e.last_status, -1
+  FROM events e JOIN ordered o USING (run_id) WHERE e.change_type = 'delete'
+  UNION ALL
+  SELECT 0, last_status, 1 FROM shipments_dwh WHERE deleted_at IS NULL)
+SELECT o.run_id, c.status AS last_status, sum(c.d)::BIGINT AS shipments
+FROM ordered o JOIN changes c ON c.idx <= o.idx
+GROUP BY o.run_id, c.status HAVING sum(c.d) > 0"""
 
 VERSION_HISTORY = f"""WITH {_HISTORY},
 marked AS (
