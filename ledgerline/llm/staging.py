@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ledgerline.sources import tables
 
 SLICE_BYTES = 4_000_000  # text that a Python worker holds decoded at a time, or one longer document
-BROADCAST_ITEMS = 4_000_000  # list items that may be sent to every executor, about 32 MB
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -45,14 +44,5 @@ def _strings(texts: pa.Array) -> list[str]:
     return texts.fill_null("").to_pylist()
 
 
-def join_lists(rows: DataFrame, lists: DataFrame, key: str, items: str, how: str = "inner") -> DataFrame:
-    """Join one array ``items`` for some of the keys to wide rows.
-
-    While all arrays together are small they are broadcast, so that texts need not be
-    moved; beyond that both sides are shuffled by the key."""
-    held = lists.agg(F.count(F.lit(1)) + F.sum(F.size(items))).first()[0] or 0
-    return rows.join(F.broadcast(lists) if held <= BROADCAST_ITEMS else lists, key, how)
-
-
 def hex_sha256(column) -> F.Column:
     return F.sha2(column.cast("binary"), 256)

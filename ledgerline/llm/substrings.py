@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.staging import hex_sha256, join_lists, stage, text_slices
+from ledgerline.llm.staging import hex_sha256, stage, text_slices
 from ledgerline.sources import tables
 
 WINDOW = 50
@@ -80,7 +80,8 @@ def _shared(runs: DataFrame, later_only: bool) -> DataFrame:
     """Places by row of the runs that several documents hold; with ``later_only`` not those of
     the first such document."""
     several = runs.groupBy("hash").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).filter("first < last")
-    found = runs.join(several.select("hash", "first"), "hash")
+    # Written first, so that the join has plain tables on both sides and Spark can split a very common run.
+    found = runs.join(stage(several.select("hash", "first"), "shared-runs"), "hash")
     if later_only:
         found = found.filter("doc > first")
     return found.groupBy("row_key").agg(F.collect_set("place").alias("places"))
@@ -91,7 +92,7 @@ def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text"
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), row_key(doc_id, text).alias("row_key")) \
         .filter("doc is not null and text is not null")
     anchors = stage(_shared(stage(_hash_runs(rows, _anchors), "anchors"), later_only=False), "shared-anchors")
-    windows = stage(_hash_runs(join_lists(rows, anchors, "row_key", "places"), _windows, "places"), "windows")
+    windows = stage(_hash_runs(rows.join(anchors, "row_key"), _windows, "places"), "windows")
     return stage(_shared(windows, later_only=True), "repeated-windows")
 
 
@@ -121,7 +122,7 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), row_key(doc_id, text).alias("row_key"))
-    return (join_lists(rows, repeated_windows(docs, doc_id, text), "row_key", "places", "left")
+    return (rows.join(repeated_windows(docs, doc_id, text), "row_key", "left")
             .select("doc_id", cut("text", "places").alias("cut")).select("doc_id", "cut.*"))
 
 
