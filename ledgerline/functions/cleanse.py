@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from ledgerline import settings
 
-# Maps up to this size become a CASE chain; larger ones a literal map lookup.
-_CASE_CHAIN_LIMIT = 16
-
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -32,14 +29,11 @@ def remap_values(c: Column | str, mapping: Mapping[str, str]) -> Column:
     c = _col(c)
     if not mapping:
         return c
-    if len(mapping) <= _CASE_CHAIN_LIMIT:
-        items = list(mapping.items())
-        expr = F.when(c == F.lit(items[0][0]), F.lit(items[0][1]))
-        for k, v in items[1:]:
-            expr = expr.when(c == F.lit(k), F.lit(v))
-        return expr.otherwise(c)
-    lookup = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.coalesce(F.try_element_at(lookup, c), c)
+    (first, value), *others = mapping.items()
+    expr = F.when(c == F.lit(first), F.lit(value))
+    for k, v in others:
+        expr = expr.when(c == F.lit(k), F.lit(v))
+    return expr.otherwise(c)
 
 
 def cleanse_value(c: Column | str, mapping: Mapping[str, str]) -> Column:

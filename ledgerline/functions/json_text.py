@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
+from ledgerline.functions.metric_fields import JSON_LIMITS
+
 # Ship this module's code to the Python workers with the function, so the
 # workers need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -39,15 +41,6 @@ def canonical_json(text: str | None) -> str | None:
     return json.dumps(_ordered(json.loads(text)), ensure_ascii=True)
 
 
-def _canonical_or_string(text: str) -> str:
-    # Spark reads a JSON string value without its quotes; such text is not
-    # JSON itself and is printed back as the string it was.
-    try:
-        return canonical_json(text)
-    except ValueError:
-        return json.dumps(text, ensure_ascii=True)
-
-
 @pandas_udf(T.StringType())
 def _canonical_json_udf(texts: pd.Series) -> pd.Series:
     cache: dict[str, str] = {}
@@ -57,7 +50,7 @@ def _canonical_json_udf(texts: pd.Series) -> pd.Series:
             out.append(None)
             continue
         if t not in cache:
-            cache[t] = _canonical_or_string(t)
+            cache[t] = canonical_json(t)
         out.append(cache[t])
     return pd.Series(out, dtype=object)
 
@@ -67,7 +60,13 @@ def messages_text(raw_messages: Column, document: Column) -> Column:
 
     ``raw_messages`` is the compact JSON text Spark read for the field, null
     both when the key is absent and when its value is null; only for those
-    rows is the document's key list consulted to tell them apart."""
+    rows is the document's key list consulted to tell them apart. A string
+    value is read without its quotes; it gets them back, so that the string
+    "123" is not taken for a number."""
+    field = F.from_json(document, "Messages variant", JSON_LIMITS)["Messages"]
+    is_string = document.rlike(r'"Messages"\s*:\s*"') & (F.schema_of_variant(field) == "STRING")
+    quoted = F.regexp_replace(F.to_json(F.array(raw_messages)), r"^\[|\]$", "")
+    raw_messages = F.when(is_string, quoted).otherwise(raw_messages)
     absent_or_null = F.when(
         F.array_contains(F.json_object_keys(document), F.lit("Messages")), F.lit("null")
     ).otherwise(F.lit("[]"))

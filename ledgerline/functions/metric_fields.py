@@ -21,6 +21,9 @@ NUMERIC_TEXT = (r"^\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?"
 ISO_INSTANT = (r"^\d{4}-\d{2}-\d{2}"
                r"(T\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|z|[+-]\d{2}(:?\d{2})?)?)?$")
 
+# Documents may hold strings and nesting of any size.
+JSON_LIMITS = {"maxStringLen": "2147483647", "maxNestingDepth": "100000"}
+
 _OFFSET_AT_END = r"(Z|z|[+-]\d{2}(:?\d{2})?)$"
 
 
@@ -37,7 +40,7 @@ def extract_json_fields(c: Column | str, strict: bool = False) -> Column:
     Strict parsing belongs on inputs that hold only documents: the optimizer
     may evaluate the parse before filters or anti-joins that drop rows."""
     options = {"mode": "FAILFAST"} if strict else {"mode": "PERMISSIVE"}
-    return F.from_json(_col(c), settings.DOCUMENT_SCHEMA, options)
+    return F.from_json(_col(c), settings.DOCUMENT_SCHEMA, {**JSON_LIMITS, **options})
 
 
 def default_if_empty(arr: Column | str) -> Column:
@@ -85,8 +88,13 @@ def try_parse_instant(c: Column | str) -> Column:
 
 
 def local_wall_time(ts: Column | str, zone: str = settings.REPORTING_ZONE) -> Column:
-    """The wall-clock time of an instant in ``zone``, as a zoneless timestamp."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+    """The wall-clock time of an instant in ``zone``, as a zoneless timestamp.
+
+    Counted from the epoch: the session zone's own wall time is ambiguous when
+    summer time ends."""
+    seconds = (F.unix_micros(_col(ts).cast("timestamp")) / 1_000_000).cast("decimal(18,6)")
+    utc = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
 def local_date(ts: Column | str, zone: str = settings.REPORTING_ZONE) -> Column:
@@ -119,7 +127,7 @@ def is_numeric_text(c: Column | str) -> Column:
 def number_or_zero(c: Column | str) -> Column:
     """Read a number or numeric text as a double; anything else, null included, is 0."""
     c = _col(c)
-    return F.when(is_numeric_text(c), F.trim(c).try_cast("double")).otherwise(F.lit(0.0))
+    return F.coalesce(F.when(is_numeric_text(c), F.trim(c).try_cast("double")), F.lit(0.0))
 
 
 def ms_to_minutes(c: Column | str) -> Column:

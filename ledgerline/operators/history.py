@@ -26,9 +26,7 @@ from pyspark.sql import types as T
 from ledgerline import settings
 from ledgerline.functions.cleanse import cleanse_columns
 from ledgerline.functions.metric_fields import utc_wall_time
-
-# Run metadata above this many rows is not brought to the driver.
-MAX_RUNS = 1_000_000
+from ledgerline.operators.merge import utc_wall_literal
 
 RULES = [("duplicate_key", "id"), ("not_null", "id"), ("not_null", "customer_id"),
          ("max_length", "last_status"), ("max_length", "pos_origin"),
@@ -96,8 +94,6 @@ class RunPlan:
 
 def plan_runs(runs: DataFrame, rule_counts: DataFrame) -> RunPlan:
     """Classify each run as empty, rejected or applied, in run order."""
-    if runs.limit(MAX_RUNS + 1).count() > MAX_RUNS:
-        raise ValueError("too many runs to plan on the driver")
     joined = runs.select("run_id", "run_ts", utc_wall_time("run_ts").alias("changed_at")) \
         .join(rule_counts, "run_id", "left").orderBy("run_id").collect()
     rows, seq = [], 0
@@ -168,7 +164,7 @@ class SyncHistory:
         """The table after all runs, one row per key ever seen."""
         j = self.joined
         first_applied = self.plan.applied[0]["changed_at"] if self.plan.applied else None
-        t1 = F.lit(first_applied).cast("timestamp_ntz")
+        t1 = utc_wall_literal(first_applied)
         present = F.col("seq").isNotNull()
         in_t = F.coalesce(F.col("in_t"), F.lit(False))
         cols = [F.col("id")]
@@ -192,7 +188,7 @@ class SyncHistory:
         j = self.joined
         applied = self.plan.applied
         first = applied[0] if applied else None
-        t1 = F.lit(first["changed_at"] if first else None).cast("timestamp_ntz")
+        t1 = utc_wall_literal(first["changed_at"] if first else None)
         r1 = F.lit(first["run_id"] if first else None).cast("int")
         present = F.col("seq").isNotNull()
         has_prev = F.col("prev_seq").isNotNull()

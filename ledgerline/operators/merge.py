@@ -8,7 +8,7 @@ null from being replaced by an old value."""
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,16 +17,25 @@ from ledgerline import settings
 from ledgerline.functions.cleanse import cleanse_columns
 
 
-def utc_wall_literal(run_ts: datetime) -> Column:
-    """A run instant as a zoneless literal holding its UTC wall time.
+def utc_wall_literal(run_ts: datetime | None) -> Column:
+    """A run instant as a zoneless literal holding its UTC wall time; None gives null.
 
     Built from text, so the result does not depend on the session zone."""
+    if run_ts is None:
+        return F.lit(None).cast("timestamp_ntz")
     if run_ts.tzinfo is None:
         run_ts = run_ts.replace(tzinfo=timezone.utc)
     text = run_ts.astimezone(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     return F.lit(text).cast("timestamp_ntz")
 
 
+def instant_of(micros: int) -> datetime:
+    """The instant so many microseconds after the epoch.
+
+    Collected timestamps are in the process's own zone; counts are in none."""
+    return datetime.fromtimestamp(0, timezone.utc) + timedelta(microseconds=micros)
+
+
 def instant_literal(run_ts: datetime) -> Column:
     """A run instant as a TIMESTAMP literal, independent of the session zone."""
     if run_ts.tzinfo is None:

@@ -78,8 +78,9 @@ def drop_null_ids(points: DataFrame) -> DataFrame:
 def upsert_replace(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
     """Replace or insert whole rows by key; never deletes.
 
-    Copies of one key in the target collapse to one row first."""
-    kept = target.dropDuplicates(keys).join(updates.select(*keys), keys, "left_anti")
+    Rows of the target whose key is not updated stay as they are, repeats
+    included, so that a check of the table can report them."""
+    kept = target.join(updates.select(*keys), keys, "left_anti")
     return kept.unionByName(updates.select(*target.columns))
 
 

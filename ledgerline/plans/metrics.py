@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline import settings
@@ -167,10 +167,18 @@ def metric_daily_rollup_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- distributions
 
 def metric_daily_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact median minutes per metric and day (mean of the middle two for even counts)."""
+    """Exact median minutes per metric and day (mean of the middle two for even counts).
+
+    Equal values are counted first; the middle ones follow from a running count,
+    which can spill, so no metric's values are held in memory together."""
     pts = _numbers(_with_id(_points(spark, tables_dir)))
-    return pts.groupBy(*settings.METRIC_KEYS).agg(
-        F.median("load_time").alias("median_minutes"), F.count(F.lit(1)).alias("points"))
+    day = Window.partitionBy(*settings.METRIC_KEYS)
+    counted = pts.groupBy(*settings.METRIC_KEYS, "load_time").agg(F.count(F.lit(1)).alias("_n")).withColumns({
+        "_upto": F.sum("_n").over(day.orderBy("load_time").rowsBetween(Window.unboundedPreceding, 0)),
+        "points": F.sum("_n").over(day)})
+    middle = counted.filter((F.col("_upto") * 2 >= F.col("points")) & ((F.col("_upto") - F.col("_n")) * 2 <= F.col("points")))
+    return middle.groupBy(*settings.METRIC_KEYS).agg(
+        ((F.min("load_time") + F.max("load_time")) / 2).alias("median_minutes"), F.first("points").alias("points"))
 
 
 def metric_daily_percentiles_approx(spark: SparkSession, tables_dir: str,
@@ -187,12 +195,13 @@ def metric_daily_percentiles_approx(spark: SparkSession, tables_dir: str,
                 F.col("_q")[1].alias("p95_minutes"), "points")
 
 
-def metric_daily_distinct_docs_approx(spark: SparkSession, tables_dir: str,
-                                      rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct files contributing to each metric-day (HyperLogLog++)."""
+def metric_daily_distinct_docs_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate number of distinct files contributing to each metric-day.
+
+    The sketch is exact for small groups and within about 1% for large ones."""
     pts = _with_id(_points(spark, tables_dir))
     return pts.groupBy(*settings.METRIC_KEYS).agg(
-        F.approx_count_distinct("file_name", rsd).cast("double").alias("files_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("file_name", 14)).cast("double").alias("files_estimate"))
 
 
 def _period_rollup(points: DataFrame, period: F.Column, name: str) -> DataFrame:
@@ -296,8 +305,9 @@ def metric_message_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def raw_duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files landed more than once, with how many distinct versions were landed.
 
-    Versions are told apart by the SHA-256 digest of the text."""
-    raw = _raw(spark, tables_dir)
+    Versions are told apart by the SHA-256 digest of the text, taken as the
+    table is scanned."""
+    raw = tables.read_table(spark, tables_dir, "raw_json_data")
     return (raw.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("landings"),
         F.count_distinct(F.sha2("json_content", 256)).alias("versions"),

@@ -19,17 +19,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster's cores when the input arrives in fewer
-    partitions than that (one large file or row group is read by one task).
+    """Spread rows over the cluster's cores when the input arrives in so few
+    partitions that most cores would idle (one row group is read by one task).
 
     For per-row work much heavier than moving the row, such as parsing and
-    exploding documents. Inputs already split finer are left as they are."""
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        parts = df.rdd.getNumPartitions()
-    except Exception:
-        return df  # sessions without RDD access keep the input's own split
-    if parts >= cores:
+    exploding documents. An input in a quarter as many partitions as cores, or
+    more, is left as it is."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() * 4 >= cores:
         return df
     return df.repartition(cores)
 
