@@ -2,17 +2,19 @@
 
 A snapshot is never read while it is being written: the extract first writes
 the snapshot's rows, then one marker row ``(run_id, run_ts, snapshot_path)``.
-The stream reads markers; each micro-batch applies its runs in run order, each
-exactly once, and writes the table after run k to ``<out>/run=<k>``."""
+The stream reads markers and applies the runs in order of their ids, which count up
+by one, each exactly once. A run whose predecessor has not arrived yet waits for it.
+The table after run k goes to ``<out>/run=<k>``, and what the run did, also if it
+was empty or rejected, to ``<out>/report=<k>``."""
 
 from __future__ import annotations
 
-from datetime import timezone
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import settings
+from ledgerline.operators.merge import instant_of
 from ledgerline.plans.shipments import sync_run
 from ledgerline.sources import storage
 
@@ -23,6 +25,7 @@ MARKER_SCHEMA = T.StructType([
 ])
 
 _RUN_WIDTH = 9
+COUNTS = ("inserted", "updated", "revived", "soft_deleted")
 
 
 def run_folder(out_dir: str, run_id: int) -> str:
@@ -38,27 +41,33 @@ def current_table(spark: SparkSession, out_dir: str, start_path: str) -> tuple[i
     return int(last.split("=", 1)[1]), spark.read.parquet(f"{out_dir}/{last}")
 
 
-def _apply_batch(spark: SparkSession, out_dir: str, start_path: str):
-    def apply(markers: DataFrame, batch_id: int) -> None:
-        # Marker rows are one per finished snapshot: run metadata, not data.
-        for m in markers.orderBy("run_id").collect():
-            last_run, table = current_table(spark, out_dir, start_path)
-            if m["run_id"] <= last_run:
-                continue
-            run_ts = m["run_ts"]
-            run_ts = run_ts if run_ts.tzinfo else run_ts.replace(tzinfo=timezone.utc)
-            snapshot = spark.read.parquet(m["snapshot_path"]).select(*settings.SHIPMENT_COLUMNS)
-            # a run seen again after a restart rewrites its own folder
-            sync_run(table, snapshot, run_ts, run_folder(out_dir, m["run_id"]), replace=True)
+def _apply_batch(spark: SparkSession, markers_dir: str, out_dir: str, start_path: str, first_run: int):
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        done = storage.committed_children(spark, out_dir, "report=")
+        run_id = int(done[-1].split("=", 1)[1]) + 1 if done else first_run
+        # Marker rows are one per finished snapshot: run metadata, not data. Earlier
+        # batches may have left some that had to wait.
+        waiting = spark.read.schema(MARKER_SCHEMA).parquet(markers_dir).filter(F.col("run_id") >= run_id) \
+            .select("run_id", "snapshot_path", F.unix_micros("run_ts").alias("micros")).collect()
+        markers = {m["run_id"]: m for m in waiting}
+        while run_id in markers:
+            _, table = current_table(spark, out_dir, start_path)
+            snapshot = spark.read.parquet(markers[run_id]["snapshot_path"]).select(*settings.SHIPMENT_COLUMNS)
+            # a run seen again after a restart rewrites its own folders
+            result = sync_run(table, snapshot, instant_of(markers[run_id]["micros"]), run_folder(out_dir, run_id), replace=True)
+            report = [(run_id, result.outcome, *(int(result.counts.get(c, 0)) for c in COUNTS))]
+            spark.createDataFrame(report, f"run_id int, outcome string, {', '.join(f'{c} long' for c in COUNTS)}") \
+                .write.mode("overwrite").parquet(f"{out_dir}/report={run_id:0{_RUN_WIDTH}d}")
+            run_id += 1
     return apply
 
 
 def stream_snapshot_sync(spark: SparkSession, markers_dir: str, start_path: str, out_dir: str,
-                         checkpoint_dir: str) -> DataFrame:
+                         checkpoint_dir: str, first_run: int = 1) -> DataFrame:
     """Apply every snapshot marked so far (trigger ``availableNow``) and return
     the table. Restarting with the same checkpoint continues where it stopped."""
     markers = spark.readStream.schema(MARKER_SCHEMA).parquet(markers_dir)
-    query = (markers.writeStream.foreachBatch(_apply_batch(spark, out_dir, start_path))
+    query = (markers.writeStream.foreachBatch(_apply_batch(spark, markers_dir, out_dir, start_path, first_run))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

@@ -25,7 +25,8 @@ def test_snapshot_stream_equals_fold_across_restart(spark, scratch):
         spark.createDataFrame(batch, SHIPMENT_DDL).write.parquet(path)
         markers.append((k, T[k], path))
     final = None
-    for wave in (markers[:3], markers[3:], markers[:2]):   # the last wave replays old markers
+    # The second run arrives after the third; the last wave replays old markers.
+    for wave in (markers[:1] + markers[2:3], markers[1:2], markers[3:], markers[:2]):
         spark.createDataFrame(wave, MARKER_SCHEMA).write.mode("append").parquet(f"{root}/markers")
         final = stream_snapshot_sync(spark, f"{root}/markers", f"{root}/start", f"{root}/out",
                                      f"{root}/ckpt")
