@@ -1,8 +1,13 @@
 """Run one job from the command line and write its result as Parquet.
 
     python -m ledgerline <job> <tables_dir> <output_path>
+    python -m ledgerline --landing <folder> <tables_dir> <output_path>
     python -m ledgerline --list
 
+The second form runs the monthly metric job on the files of a landing folder and
+writes the daily table, the run report and the rejected files' problems below the
+output path.
+
 The session comes from the environment (spark-submit, or local mode when run
 directly); the output path must not exist yet."""
 
@@ -31,7 +36,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("tables_dir", nargs="?")
     parser.add_argument("output_path", nargs="?")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument("--landing", metavar="FOLDER", help="run the monthly metric job on the files of this folder")
     args = parser.parse_args(argv)
+    if args.landing:
+        tables_dir, output_path = args.job, args.tables_dir
+        if not (tables_dir and output_path):
+            parser.error("tables_dir and output_path are required")
+        from pyspark.sql import SparkSession
+        spark = SparkSession.builder.appName("ledgerline-landing").getOrCreate()
+        for name, result in zip(("daily", "report", "problems"), monthly.run_landing_folder(spark, args.landing, tables_dir)):
+            result.write.mode("errorifexists").parquet(f"{output_path}/{name}")
+        return 0
     available = jobs()
     if args.list:
         for name in sorted(available):

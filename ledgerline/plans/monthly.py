@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline import settings
 from ledgerline.functions import metric_fields as mf
-from ledgerline.operators import flatten, landing, quality, rollup
+from ledgerline.operators import flatten, landing, rollup
 from ledgerline.sources import files, tables
 
 
@@ -108,6 +108,13 @@ def folder_outcomes(selected: DataFrame) -> tuple[list[date], set[date], DataFra
     return dates, bad, problems
 
 
+def run_dates(files_df: DataFrame) -> list[date]:
+    """Dates of all run folders in order, those without a selected file included."""
+    in_run = landing.list_landing_files(files_df).filter(
+        F.col("run_date").isNotNull() & F.col("file_path").rlike(r"^inbox/run=[^/]+/"))
+    return [r["run_date"] for r in in_run.select("run_date").distinct().orderBy("run_date").collect()]
+
+
 def land_folder(selected: DataFrame, run_date: date, history: RawHistory, out_dir: str
                 ) -> tuple[DataFrame, RawHistory, int]:
     """Land one validated folder: one new raw row per file, text unchanged,
@@ -159,13 +166,24 @@ class MonthlyRun:
     run_date: date
     applied: bool
     problems: DataFrame
-    counts: DataFrame | None
+    report: tuple                 # the run's row of RUN_REPORT
+
+
+RUN_REPORT = ("run_date date, outcome string, selected_files long, invalid_files long, landed_files long, "
+              "documents long, points long, daily_rows long, table_rows long")
+
 
+def staged_partials(raw: DataFrame, path: str, earlier: DataFrame | None = None) -> tuple[DataFrame, int]:
+    """Mergeable partial aggregates of raw documents, merged with ``earlier`` ones
+    and written; and the number of point records in ``raw``.
 
-def history_partials(raw: DataFrame) -> DataFrame:
-    """Mergeable partial aggregates of raw documents, with the day left open
-    (null) for blank timestamps, which each run dates on its own day."""
-    return rollup.message_partials(flatten.flatten_metrics(raw, None))
+    The day is left open (null) for blank timestamps, which each run dates on
+    its own day."""
+    obs = Observation("points")
+    partials = rollup.message_partials(flatten.flatten_metrics(raw, None).observe(obs, F.count(F.lit(1)).alias("n")))
+    if earlier is not None:
+        partials = rollup.merge_partials(earlier, partials, keys=settings.METRIC_KEYS)
+    return files.stage_parquet(partials, path), int(obs.get["n"])
 
 
 def rollup_at(partials: DataFrame, run_ts: datetime) -> DataFrame:
@@ -182,26 +200,29 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
     Each run validates its folder before landing anything; a rejected folder
     fails its run, leaving both tables unchanged. Otherwise the folder lands
     and all raw history is rolled up with the run's instant and upserted.
+    A folder without a file to land still rolls history up on its date.
     History enters as partial aggregates: a run flattens only the files it
     landed and merges them into the partials of earlier history."""
     spark = files_df.sparkSession
     selected = files.stage_parquet(selected_files(files_df), f"{work}/selected")
-    dates, bad, problems = folder_outcomes(selected)
-    obs = Observation("history")
-    base = history.read(spark).observe(obs, F.count(F.lit(1)).alias("documents"))
-    partials = files.stage_parquet(history_partials(base), f"{work}/partials/base")
-    documents = int(obs.get["documents"])
+    _, bad, problems = folder_outcomes(selected)
+    dates = run_dates(files_df)
+    per_run = lambda df: {r["run_date"]: r["count"] for r in df.groupBy("run_date").count().collect()}
+    n_selected, n_invalid = per_run(selected), per_run(problems)
+    documents, table_rows = history.read(spark).count(), daily.count()
+    partials, points = staged_partials(history.read(spark), f"{work}/partials/base")
     runs = []
     for d in dates:
         folder_problems = problems.filter(F.col("run_date") == F.lit(d)).select("file_path", "problem")
         if d in bad:
-            runs.append(MonthlyRun(d, False, folder_problems, None))
+            runs.append(MonthlyRun(d, False, folder_problems, (
+                d, "rejected", n_selected[d], n_invalid[d], 0, 0, 0, 0, table_rows)))
             continue
         tag = d.isoformat()
-        landed, history, n_landed = land_folder(selected, d, history, f"{work}/raw/run={tag}")
-        partials = files.stage_parquet(
-            rollup.merge_partials(partials, history_partials(landed),
-                                  keys=settings.METRIC_KEYS), f"{work}/partials/run={tag}")
+        n_landed = new_points = 0
+        if d in n_selected:
+            landed, history, n_landed = land_folder(selected, d, history, f"{work}/raw/run={tag}")
+            partials, new_points = staged_partials(landed, f"{work}/partials/run={tag}", partials)
         produced_obs, table_obs = Observation("produced"), Observation("table")
         produced = rollup_at(partials, run_instant(d)).observe(
             produced_obs, F.count(F.lit(1)).alias("n"))
@@ -209,21 +230,40 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
                                          settings.METRIC_KEYS)
         daily = files.stage_parquet(upserted.observe(table_obs, F.count(F.lit(1)).alias("n")),
                                     f"{work}/daily/run={tag}")
-        documents += n_landed
-        counts = quality.counts_frame(spark, [
-            ("files_landed", n_landed), ("documents", documents),
-            ("daily_rows", produced_obs.get["n"]), ("table_rows", table_obs.get["n"])])
-        runs.append(MonthlyRun(d, True, folder_problems, counts))
+        documents, points, table_rows = documents + n_landed, points + new_points, int(table_obs.get["n"])
+        runs.append(MonthlyRun(d, True, folder_problems, (
+            d, "applied", n_selected.get(d, 0), 0, n_landed, documents, points, int(produced_obs.get["n"]), table_rows)))
     return daily, runs
 
 
-def metric_monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily table after running the monthly job for every waiting folder."""
+def _run_all(spark: SparkSession, tables_dir: str, files_df: DataFrame) -> tuple[DataFrame, list[MonthlyRun]]:
     history = open_raw_history(spark, tables.table_path(tables_dir, "raw_json_data"))
     daily = tables.read_table(spark, tables_dir, "transformed_metrics")
-    final, _ = monthly_runs(_landing(spark, tables_dir), history, daily,
-                            tables.work_dir(spark, "monthly"))
-    return final
+    return monthly_runs(files_df, history, daily, tables.work_dir(spark, "monthly"))
+
+
+def metric_monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily table after running the monthly job for every waiting folder."""
+    return _run_all(spark, tables_dir, _landing(spark, tables_dir))[0]
+
+
+def metric_monthly_run_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each monthly run: its outcome, and the files, documents, points and daily rows it handled."""
+    _, runs = _run_all(spark, tables_dir, _landing(spark, tables_dir))
+    return spark.createDataFrame([r.report for r in runs], RUN_REPORT)
+
+
+def run_landing_folder(spark: SparkSession, landing_dir: str, tables_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The monthly job on a real folder that holds ``inbox/run=<date>/*.json``.
+
+    Returns the daily table after the last run, the report of all runs, and the
+    problems of the files that kept a folder from landing."""
+    work = tables.work_dir(spark, "landing-files")
+    daily, runs = _run_all(spark, tables_dir, files.stage_parquet(files.scan_files(spark, landing_dir), work))
+    problems = spark.createDataFrame([], "file_path string, problem string")
+    for r in runs:
+        problems = problems.unionByName(r.problems)
+    return daily, spark.createDataFrame([r.report for r in runs], RUN_REPORT), problems
 
 
 def landing_runs(raw: DataFrame) -> list[datetime]:
@@ -233,9 +273,10 @@ def landing_runs(raw: DataFrame) -> list[datetime]:
     return [run_instant(r["m"]) for r in months]
 
 
-def replay_rollups(raw: DataFrame, daily: DataFrame, work: str) -> DataFrame:
+def replay_rollups(raw: DataFrame, daily: DataFrame, work: str) -> list[tuple[date, DataFrame]]:
     """Rebuild the daily table as the past monthly runs left it: each run rolls
     up the raw rows landed in it or earlier, with its own instant, and upserts.
+    Returns each run's date with the table after it.
 
     History is flattened once into partial aggregates per landing month,
     metric, day and message, with the day left open for blank timestamps.
@@ -246,6 +287,7 @@ def replay_rollups(raw: DataFrame, daily: DataFrame, work: str) -> DataFrame:
     points = flatten.flatten_metrics(raw.withColumn("_month", month), None)
     partials = files.stage_parquet(
         rollup.message_partials(points, ["_month", "id", "runtime_date"]), f"{work}/partials")
+    after = []
     for run_ts in runs:
         run_date = mf.run_local_date(run_ts)
         upto = partials.filter(F.col("_month") <= F.lit(run_ts.date())).drop("_month") \
@@ -254,11 +296,36 @@ def replay_rollups(raw: DataFrame, daily: DataFrame, work: str) -> DataFrame:
         daily = files.stage_parquet(
             rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced, settings.METRIC_KEYS),
             f"{work}/run={run_date.isoformat()}")
-    return daily
+        after.append((run_ts.date(), daily))
+    return after
 
 
 def metric_rollup_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The daily table as the past monthly landing runs left it."""
     raw = tables.spread(tables.read_table(spark, tables_dir, "raw_json_data"))
     daily = tables.read_table(spark, tables_dir, "transformed_metrics")
-    return replay_rollups(raw, daily, tables.work_dir(spark, "replay"))
+    after = replay_rollups(raw, daily, tables.work_dir(spark, "replay"))
+    return after[-1][1] if after else daily
+
+
+def metric_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily values that a later monthly run overwrote with different ones."""
+    raw = tables.spread(tables.read_table(spark, tables_dir, "raw_json_data"))
+    before = tables.read_table(spark, tables_dir, "transformed_metrics")
+    found = spark.createDataFrame([], "run_date date, id string, runtime_date date, old_load_time double, "
+                                      "new_load_time double, message_changed boolean")
+    for run_date, after in replay_rollups(raw, before, tables.work_dir(spark, "restatements")):
+        found = found.unionByName(restated(before, after).withColumn("run_date", F.lit(run_date)))
+        before = after
+    return found
+
+
+def restated(before: DataFrame, after: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Keys of both tables whose load time (beyond a relative ``tolerance``) or message differs."""
+    old = before.select(*settings.METRIC_KEYS, F.col("load_time").alias("old_load_time"), F.col("message").alias("_old"))
+    new = after.select(*settings.METRIC_KEYS, F.col("load_time").alias("new_load_time"), F.col("message").alias("_new"))
+    a, b = F.col("old_load_time"), F.col("new_load_time")
+    same = a.eqNullSafe(b) | F.coalesce(F.abs(a - b) <= tolerance * F.greatest(F.abs(a), F.abs(b)), F.lit(False)) \
+        & ~F.isnan(a) & ~F.isnan(b)
+    return (old.join(new, settings.METRIC_KEYS).withColumn("message_changed", ~F.col("_old").eqNullSafe(F.col("_new")))
+            .filter(~same | F.col("message_changed")).drop("_old", "_new"))

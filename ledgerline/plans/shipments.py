@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -38,11 +38,10 @@ def _runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_instant(runs: DataFrame, run_id: int) -> datetime:
     """The instant of one run (one row of the small runs table)."""
-    row = runs.filter(F.col("run_id") == run_id).select("run_ts").first()
+    row = runs.filter(F.col("run_id") == run_id).select(F.unix_micros("run_ts").alias("micros")).first()
     if row is None:
         raise ValueError(f"run {run_id} is not in the runs table")
-    ts = row["run_ts"]
-    return ts if ts.tzinfo else ts.replace(tzinfo=timezone.utc)
+    return merge.instant_of(row["micros"])
 
 
 def _pick_run(runs: DataFrame, run_id: int | None, latest: bool = True) -> int:
@@ -257,13 +256,14 @@ def shipment_live_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.live_rows(_target(spark, tables_dir))
 
 
-def shipment_distinct_customers_approx(spark: SparkSession, tables_dir: str,
-                                       rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per run and cleansed origin (HyperLogLog++)."""
+def shipment_distinct_customers_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per run and cleansed origin.
+
+    The sketch is exact for small groups and within about 1% for large ones."""
     snaps = _snapshots(spark, tables_dir)
     origin = cleanse_value("pos_origin", settings.PLACE_RENAMES)
     return snaps.groupBy("run_id", origin.alias("pos_origin")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("customers_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).cast("double").alias("customers_estimate"))
 
 
 # --------------------------------------------------------------------------- all runs
@@ -325,6 +325,14 @@ def shipment_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, h, report, "sync-counts")
 
 
+def shipment_extract_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run: rows extracted, distinct and cleansed, and ids inserted, updated and soft-deleted."""
+    extracted = _snapshots(spark, tables_dir).groupBy("run_id").agg(F.count(F.lit(1)).alias("extracted"))
+    return shipment_sync_counts(spark, tables_dir).join(extracted, "run_id", "left").select(
+        "run_id", F.coalesce("extracted", F.lit(0)).cast("long").alias("extracted"), F.col("snapshot_rows").alias("distinct_rows"),
+        F.col("snapshot_rows").alias("cleansed"), "inserted", "updated", "soft_deleted")
+
+
 def shipment_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every real change of every applied run: inserts, data updates, revivals, deletes."""
     h, _ = history_of(spark, tables_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import settings
+from ledgerline.sources import storage, tables
 
 
 def _mode(replace: bool) -> str:
@@ -39,14 +40,44 @@ def stage_json(df: DataFrame, path: str, schema: T.StructType = settings.POINT_S
             .option("mode", "FAILFAST").json(path))
 
 
+def scan_files(spark: SparkSession, root: str) -> DataFrame:
+    """Every file below ``root`` as one text: ``file_path`` (relative to it), ``folder``,
+    ``file_name``, ``content`` and ``arrived_at``.
+
+    Spark's readers pass over names that start with '_' or '.'; such files are
+    read from copies under the work folder. An empty file has empty content."""
+    base, found = storage.list_files(spark, root)
+    listed, copies = [], tables.work_dir(spark, "visible")
+    for n, (path, size, changed) in enumerate(found):
+        hidden = any(part[0] in "_." for part in path.split("/"))
+        if hidden and size:
+            storage.copy_file(spark, f"{root.rstrip('/')}/{path}", f"{copies}/{n}")
+        folder, _, name = path.rpartition("/")
+        listed.append((path, folder, name, changed, f"copy/{n}" if hidden else path, size, hidden))
+    names = spark.createDataFrame(listed, "file_path string, folder string, file_name string, changed long, "
+                                          "read_as string, size long, hidden boolean")
+    texts = spark.createDataFrame([], "read_as string, content string")
+    if any(size and not hidden for *_, size, hidden in listed):
+        texts = texts.unionByName(_whole_texts(spark, root, base, ""))
+    if any(size and hidden for *_, size, hidden in listed):
+        texts = texts.unionByName(_whole_texts(spark, copies, storage.list_files(spark, copies)[0], "copy/"))
+    return names.join(texts, "read_as", "left").select(
+        "file_path", "folder", "file_name", F.coalesce("content", F.lit("")).alias("content"),
+        F.timestamp_millis("changed").alias("arrived_at"))
+
+
+def _whole_texts(spark: SparkSession, folder: str, base: str, prefix: str) -> DataFrame:
+    texts = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
+    path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
+    return texts.select(F.concat(F.lit(prefix), F.substr(path, F.lit(len(base) + 2))).alias("read_as"),
+                        F.col("value").alias("content"))
+
+
 def scan_json_files(spark: SparkSession, directory: str) -> DataFrame:
     """Read each ``*.json`` file (suffix in any case) directly in ``directory``
     as one document: ``file_name``, ``json_content``. No recursion."""
-    docs = (spark.read.option("pathGlobFilter", "*.[jJ][sS][oO][nN]")
-            .option("recursiveFileLookup", "false")
-            .text(directory, wholetext=True))
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return docs.select(name.alias("file_name"), F.col("value").alias("json_content"))
+    found = scan_files(spark, directory).filter((F.col("folder") == "") & F.lower("file_name").endswith(".json"))
+    return found.select("file_name", F.col("content").alias("json_content"))
 
 
 def read_raw(spark: SparkSession, paths: list[str]) -> DataFrame:

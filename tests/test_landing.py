@@ -139,7 +139,7 @@ def test_replayed_runs_equal_full_rollups(spark, tables_dir, scratch):
     work = scratch("replay-check")
     raw = spark.read.parquet(f"{tables_dir}/raw_json_data.parquet")
     daily0 = spark.read.parquet(f"{tables_dir}/transformed_metrics.parquet")
-    fast = monthly.replay_rollups(raw, daily0, f"{work}/fast")
+    fast = monthly.replay_rollups(raw, daily0, f"{work}/fast")[-1][1]
     daily = daily0
     for run_ts in monthly.landing_runs(raw):
         upto = raw.filter(F.trunc(F.to_date("loaded_at"), "month") <= F.lit(run_ts.date()))

@@ -18,8 +18,7 @@ def test_scan_json_files_reads_json_names_directly_in_the_folder(spark, tmp_path
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text('{\n  "MetricDataResults": []\n}\n')
     got = {r["file_name"]: r["json_content"] for r in files.scan_json_files(spark, str(tmp_path)).collect()}
-    # names starting with '_' or '.' are hidden from Spark's file sources
-    assert set(got) == {"a.json", "B.JSON", "my file.json"}
+    assert set(got) == {"a.json", "B.JSON", "my file.json", "_c.json", ".d.json"}
     assert all(v == '{\n  "MetricDataResults": []\n}\n' for v in got.values())
 
 
