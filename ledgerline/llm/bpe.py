@@ -25,7 +25,7 @@ from ledgerline.sources import tables
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = np.int32(2**31 - 1)
 LONG_PIECE = 256  # bytes; longer pieces are encoded one by one
-CACHED_PIECES = 1_000_000  # per worker, about 200 MB; the cache starts anew beyond it
+CACHED_PIECES = 600_000  # per worker, about 120 MB; the cache starts anew beyond it
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -216,8 +216,8 @@ def decode_documents(docs: DataFrame, tokens: list[bytes], ids: str = "ids", dec
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = shared.value
         for whole in batches:
-            for at in range(0, len(whole), 500):
-                batch = whole.slice(at, 500)
+            for at in range(0, len(whole), 200):
+                batch = whole.slice(at, 200)
                 column = [b"".join(map(table.__getitem__, row.as_py() or ())) for row in batch.column(ids)]
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(column, pa.binary())],
                                                  names=[*batch.schema.names, decoded])
