@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import hash_sample
 from ledgerline.sources import tables
 
 # Common notices by family.
@@ -34,7 +35,7 @@ NOTICES = {
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
             "Licensed under the Mozilla Public License, version 2.0"],
 }
-BACKGROUND = 4_000  # paragraphs of the corpus the model is trained and calibrated on, at most
+BACKGROUND = 4_000  # paragraphs of the corpus the model is trained and calibrated on, about
 FALSE_SHARE = 0.001  # of background paragraphs that may pass as a licence
 SHARED_PAIRS = 0.5
 NOT_WORD = "[^a-z0-9]+"
@@ -112,9 +113,9 @@ def _pairs(words: Column) -> Column:
 
 
 def background_paragraphs(docs: DataFrame, text: str = "text") -> list[str]:
-    """Up to BACKGROUND paragraphs, the first of as many documents, taken by hash."""
+    """About BACKGROUND different paragraphs, each the first of a document, taken by hash."""
     first = docs.select(F.substring_index(text, "\n", 1).alias("line")).filter("line != ''")
-    return [r["line"] for r in first.orderBy(F.xxhash64("line")).limit(BACKGROUND).collect()]
+    return [r["line"] for r in first.filter(hash_sample("line", docs.count(), BACKGROUND)).distinct().collect()]
 
 
 def find_licences(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id", text: str = "text") -> DataFrame:

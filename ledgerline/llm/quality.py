@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerline.llm.staging import hash_sample
 from ledgerline.sources import tables
 
 TRAINING_ROWS = 20_000  # labelled documents the trees are grown on, at most
@@ -145,7 +146,8 @@ def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS
 
     ``docs`` has doc_id and text, ``labels`` doc_id and quality (0 or 1). Ids or labels that
     are null, and ids with conflicting labels, are left out."""
-    chosen = (labels.filter("doc_id is not null and quality in (0, 1)").groupBy("doc_id")
+    labels = labels.filter("doc_id is not null and quality in (0, 1)")
+    chosen = (labels.filter(hash_sample("doc_id", labels.count(), training_rows)).groupBy("doc_id")
               .agg(F.min("quality").alias("quality"), F.max("quality").alias("other")).filter("quality = other")
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(training_rows).select("doc_id", "quality"))
     measure = F.udf(lambda text: [float(x) for x in text_statistics(text)], "array<double>")

@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.sources import tables
@@ -44,5 +44,12 @@ def _strings(texts: pa.Array) -> list[str]:
     return texts.fill_null("").to_pylist()
 
 
-def hex_sha256(column) -> F.Column:
+def hash_sample(key: str | Column, rows: int, wanted: int) -> Column:
+    """True for about ``wanted`` of the ``rows`` values of ``key``, the same ones each time.
+
+    Leaves a task nothing to rank or send on but its share of the sample."""
+    return F.pmod(F.xxhash64(key), F.lit(2**31)) < int(2**31 * min(1.0, wanted / max(rows, 1)))
+
+
+def hex_sha256(column: Column) -> Column:
     return F.sha2(column.cast("binary"), 256)
