@@ -169,3 +169,19 @@ def trend_forecast(daily: DataFrame, horizon_days: int = 7, history_days: int =
         .alias("load_time_forecast"),
         F.col("n").cast("int").alias("history_days"),
     )
+
+
+def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per group: the ``median`` of ``value`` (mean of the middle two for even counts), the
+    ``largest`` value and ``n``, the number of rows. ``value`` must not be null.
+
+    Equal values are counted first; the middle ones follow from a running count,
+    which can spill, so no group's values are held in memory together."""
+    group = Window.partitionBy(*keys)
+    counted = rows.groupBy(*keys, F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n")).withColumns({
+        "_upto": F.sum("_n").over(group.orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)),
+        "n": F.sum("_n").over(group),
+        "largest": F.max("_value").over(group)})
+    middle = counted.filter((F.col("_upto") * 2 >= F.col("n")) & ((F.col("_upto") - F.col("_n")) * 2 <= F.col("n")))
+    return middle.groupBy(*keys).agg(((F.min("_value") + F.max("_value")) / 2).alias("median"),
+                                     F.first("largest").alias("largest"), F.first("n").alias("n"))

@@ -251,3 +251,20 @@ UNION ALL SELECT 'points', (SELECT count(*) FROM points)::BIGINT
 UNION ALL SELECT 'points_with_id', (SELECT count(*) FROM points WHERE id IS NOT NULL)::BIGINT
 UNION ALL SELECT 'daily_rows', (SELECT count(*) FROM produced)::BIGINT
 UNION ALL SELECT 'table_rows', (SELECT count(*) FROM base)::BIGINT"""
+
+# Every metric of every warning, over all its points, split by whether the
+# point's document carries the warning.
+MESSAGE_IMPACT = f"""WITH {POINTS},
+notes AS (
+  SELECT DISTINCT raw_id, json_extract_string(m, '$.Description') AS description
+  FROM (SELECT id AS raw_id, unnest(CAST(json_content::JSON -> 'Messages' AS JSON[])) AS m
+        FROM raw_json_data WHERE json_type(json_content, '$.Messages') = 'ARRAY')
+  WHERE json_type(m, '$.Description') = 'VARCHAR'),
+used AS (SELECT raw_id, id, load_time FROM points WHERE id IS NOT NULL AND NOT isnan(load_time)),
+pairs AS (SELECT DISTINCT description, id FROM notes JOIN used USING (raw_id))
+SELECT p.description, p.id, count(DISTINCT n.raw_id)::BIGINT AS documents,
+       avg(u.load_time) FILTER (WHERE n.raw_id IS NOT NULL) AS load_time_with,
+       avg(u.load_time) FILTER (WHERE n.raw_id IS NULL) AS load_time_without
+FROM pairs p JOIN used u ON u.id = p.id
+LEFT JOIN notes n ON n.raw_id = u.raw_id AND n.description = p.description
+GROUP BY p.description, p.id"""

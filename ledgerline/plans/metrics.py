@@ -11,11 +11,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
 from ledgerline.functions import metric_fields as mf
+from ledgerline.functions.json_text import message_descriptions
 from ledgerline.operators import flatten, quality, rollup
 from ledgerline.sources import files, tables
 
@@ -167,18 +168,10 @@ def metric_daily_rollup_once(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- distributions
 
 def metric_daily_median(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Exact median minutes per metric and day (mean of the middle two for even counts).
-
-    Equal values are counted first; the middle ones follow from a running count,
-    which can spill, so no metric's values are held in memory together."""
+    """Exact median minutes per metric and day (mean of the middle two for even counts)."""
     pts = _numbers(_with_id(_points(spark, tables_dir)))
-    day = Window.partitionBy(*settings.METRIC_KEYS)
-    counted = pts.groupBy(*settings.METRIC_KEYS, "load_time").agg(F.count(F.lit(1)).alias("_n")).withColumns({
-        "_upto": F.sum("_n").over(day.orderBy("load_time").rowsBetween(Window.unboundedPreceding, 0)),
-        "points": F.sum("_n").over(day)})
-    middle = counted.filter((F.col("_upto") * 2 >= F.col("points")) & ((F.col("_upto") - F.col("_n")) * 2 <= F.col("points")))
-    return middle.groupBy(*settings.METRIC_KEYS).agg(
-        ((F.min("load_time") + F.max("load_time")) / 2).alias("median_minutes"), F.first("points").alias("points"))
+    return rollup.exact_median(pts, settings.METRIC_KEYS, "load_time").select(
+        *settings.METRIC_KEYS, F.col("median").alias("median_minutes"), F.col("n").alias("points"))
 
 
 def metric_daily_percentiles_approx(spark: SparkSession, tables_dir: str,
@@ -302,6 +295,31 @@ def metric_message_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        F.min("raw_id").alias("first_raw_id"))
 
 
+def metric_message_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean minutes of each metric in the documents that carry a warning, and in all others.
+
+    Points are summed per document and metric first. The sums of the other
+    documents are those of all documents less those of the carrying ones;
+    infinite values are counted apart, as they can't be subtracted."""
+    raw = _raw(spark, tables_dir).withColumn("descriptions", message_descriptions(F.col("json_content")))
+    pts = _numbers(_with_id(flatten.flatten_metrics(raw, None)))
+    v, infinity = F.col("load_time"), float("inf")
+    per_document = files.stage_parquet(pts.groupBy("raw_id", "id", "descriptions").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.abs(v) < infinity, v).otherwise(0.0)).alias("total"),
+        F.count_if(v == infinity).alias("up"), F.count_if(v == -infinity).alias("down")), tables.work_dir(spark, "message-impact"))
+    parts = ("n", "total", "up", "down")
+    overall = per_document.groupBy("id").agg(*(F.sum(c).alias(f"all_{c}") for c in parts))
+    carrying = per_document.withColumn("description", F.explode("descriptions")).groupBy("description", "id").agg(
+        F.count(F.lit(1)).alias("documents"), *(F.sum(c).alias(c) for c in parts))
+
+    def mean(n, total, up, down):
+        return F.when(n > 0, (total + F.when(up > 0, infinity).otherwise(0.0) - F.when(down > 0, infinity).otherwise(0.0)) / n)
+
+    return carrying.join(overall, "id").select(
+        "description", "id", "documents", mean(*map(F.col, parts)).alias("load_time_with"),
+        mean(*(F.col(f"all_{c}") - F.col(c) for c in parts)).alias("load_time_without"))
+
+
 def raw_duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Files landed more than once, with how many distinct versions were landed.
 

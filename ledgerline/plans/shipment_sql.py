@@ -311,3 +311,16 @@ SELECT ver.id, f.run_ts AS valid_from, nx.run_ts AS valid_to, f.customer_id, f.l
        f.pos_origin, f.pos_destination
 FROM versions ver JOIN numbered f ON f.id = ver.id AND f.seq = ver.s0
 LEFT JOIN applied nx ON nx.seq = ver.s1 + 1"""
+
+# A shipment's first run as delivered, timed from its first load.
+DELIVERY_HOURS = f"""WITH {_HISTORY},
+start AS (SELECT id, created_at, {_STATUS} AS status FROM shipments_dwh),
+first_ AS (SELECT * FROM nb WHERE last_status = 'DELIVERED'
+           QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
+timed AS (SELECT f.pos_origin, f.pos_destination,
+                 epoch_us(f.run_t - coalesce(s.created_at, f.first_t)) / 3.6e9 AS hours
+          FROM first_ f LEFT JOIN start s USING (id)
+          WHERE CASE WHEN s.id IS NULL THEN f.prev_seq IS NOT NULL ELSE s.status <> 'DELIVERED' END)
+SELECT pos_origin, pos_destination, count(*)::BIGINT AS deliveries, median(hours) AS median_hours,
+       max(hours) AS longest_hours
+FROM timed GROUP BY pos_origin, pos_destination"""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from ledgerline import settings
 from ledgerline.functions.cleanse import cleanse_columns, cleanse_value
 from ledgerline.operators import history as hist
-from ledgerline.operators import merge, quality
+from ledgerline.operators import merge, quality, rollup
 from ledgerline.sources import files, tables
 
 
@@ -414,3 +414,56 @@ def shipment_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     open_ = live.filter(~F.coalesce(F.col("last_status") == "DELIVERED", F.lit(False)))
     return open_.groupBy("pos_origin", "last_status").agg(
         F.count(F.lit(1)).alias("shipments"), F.min("created_at").alias("oldest_created_at"))
+
+
+# --------------------------------------------------------------------------- deliveries
+
+def _hours_between(start: str, end: str) -> F.Column:
+    """Hours from one zoneless timestamp to another, fractions kept."""
+    gap = F.col(end) - F.col(start)
+    part = lambda unit: F.extract(F.lit(unit), gap).cast("double")
+    return part("DAY") * 24 + part("HOUR") + (part("MINUTE") * 60 + part("SECOND")) / 3600
+
+
+def shipment_delivery_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route: shipments delivered, and the median and longest hours from first load to delivery.
+
+    A shipment counts once, in the first run that leaves it delivered. Those already
+    delivered when first seen have no known duration and are left out."""
+    h, _ = history_of(spark, tables_dir)
+    known = F.col("in_t").isNotNull()
+    delivered = h.joined.filter("last_status = 'DELIVERED'").withColumn(
+        "_first", F.row_number().over(Window.partitionBy("id").orderBy("seq"))).filter("_first = 1")
+    timed = delivered.filter(known | F.col("prev_seq").isNotNull()) \
+        .filter(~known | (cleanse_value("t_data.last_status", settings.STATUS_RENAMES) != "DELIVERED")) \
+        .withColumn("created_at", F.when(known, F.col("t_created")).otherwise(F.col("first_changed_at")))
+    routes = rollup.exact_median(timed.withColumn("hours", _hours_between("created_at", "changed_at")),
+                                 ["pos_origin", "pos_destination"], "hours")
+    return _written(spark, h, routes.select("pos_origin", "pos_destination", F.col("n").alias("deliveries"),
+                                            F.col("median").alias("median_hours"), F.col("largest").alias("longest_hours")),
+                    "delivery-hours")
+
+
+def shipment_delivery_forecast(spark: SparkSession, tables_dir: str, after_run: int = 9, horizon: int = 3,
+                               prior_rows: int = 20) -> DataFrame:
+    """Chance that each open shipment is delivered within ``horizon`` runs after ``after_run``.
+
+    It is the share of shipments that were delivered that soon after earlier runs left
+    them in the same status, drawn towards the share of all shipments as if by
+    ``prior_rows`` further ones. Only runs up to ``after_run`` are read. Where they are
+    too few to look ahead from any of them, every chance is one half."""
+    known = F.col("run_id") <= after_run
+    h = hist.sync_history(_target(spark, tables_dir), _snapshots(spark, tables_dir).filter(known),
+                          _runs(spark, tables_dir).filter(known))
+    ahead = Window.partitionBy("id").orderBy("run_id").rangeBetween(0, horizon)
+    seen = h.presence.select("run_id", "last_status", F.last("last_status").over(ahead).alias("later")) \
+        .filter((F.col("run_id") <= after_run - horizon) & (F.col("last_status") != "DELIVERED"))
+    rates = files.stage_parquet(seen.groupBy("last_status").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("later") == "DELIVERED").alias("delivered")),
+        tables.work_dir(spark, "delivery-rates"))
+    whole = rates.agg(F.try_divide(F.sum("delivered"), F.sum("n"))).first()[0]
+    share = 0.5 if whole is None else whole
+    open_ = merge.live_rows(h.final_table()).filter(~F.col("last_status").eqNullSafe("DELIVERED"))
+    chance = (F.col("delivered") + share * prior_rows) / (F.col("n") + prior_rows)
+    return _written(spark, h, open_.join(rates, "last_status", "left").select(
+        "id", F.coalesce(chance, F.lit(share)).alias("p_delivered")), "delivery-forecast")

@@ -34,6 +34,7 @@ def reference_sql() -> dict[str, str]:
         "shipment_status_transitions": s.STATUS_TRANSITIONS,
         "shipment_status_by_run": s.STATUS_BY_RUN,
         "shipment_version_history": s.VERSION_HISTORY,
+        "shipment_delivery_hours": s.DELIVERY_HOURS,
         "metric_daily_median": m.DAILY_MEDIAN,
         "metric_placeholder_rows": m.PLACEHOLDER_ROWS,
         "metric_weekly_rollup": m.WEEKLY_MEANS,
@@ -44,6 +45,7 @@ def reference_sql() -> dict[str, str]:
         "metric_duplicate_points": m.DUPLICATE_POINTS,
         "metric_late_points": m.LATE_POINTS,
         "raw_duplicate_landings": m.DUPLICATE_LANDINGS,
+        "metric_message_impact": m.MESSAGE_IMPACT,
         "metric_doc_quality": m.DOCUMENT_PROFILE,
         "metric_file_listing": m.FILE_LISTING,
         "metric_file_validation": m.FILE_PROBLEMS,
