@@ -38,8 +38,9 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Select documents by the target weights; one that is to be seen again gives a row each time."""
-    mixed = mixing.mix_documents(docs, mixing.LANGUAGE_WEIGHTS)
-    return mixed.withColumn("_epoch", F.explode(F.sequence(F.lit(1), "mix.copies"))).select(*docs.columns)
+    whole = docs.select("doc_id", "text", "lang", "source", F.struct(*docs.columns).alias("row"))
+    mixed = mixing.mix_documents(whole, mixing.LANGUAGE_WEIGHTS)
+    return mixed.select("row", F.explode(F.sequence(F.lit(1), "mix.copies"))).select("row.*")
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -126,7 +126,7 @@ def identifier(model: LanguageFilter) -> Callable[[Column], Column]:
     @F.pandas_udf("lang string, score double")
     def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            parts = [model.predict(texts.iloc[at:at + 500].fillna("").tolist()) for at in range(0, len(texts), 500)]
+            parts = [model.predict(own) for _, own in text_slices([pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string())})], "text")]
             yield pd.DataFrame({"lang": [x for names, _ in parts for x in names], "score": [x for _, s in parts for x in s]})
     return identify
 

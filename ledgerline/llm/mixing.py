@@ -111,6 +111,7 @@ def mix_documents(docs: DataFrame, weights: dict[str, dict[str, float]] | None =
     lang, source, tokens and ``copies``, how often each is to be seen.
 
     ``docs`` has doc_id, text, lang and source; a column already named ``mix`` is replaced.
+    Null languages and sources are mixed as ``unknown``; null and empty texts have no tokens.
     An empty table gives an empty mix."""
     names = document_levels()
     key = F.xxhash64("doc_id")

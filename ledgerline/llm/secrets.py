@@ -9,8 +9,10 @@ take the same tests, and the share of them that passes bounds the false finds.""
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 from math import erfc, sqrt
 
 import numpy as np
@@ -134,10 +136,11 @@ def find_secrets(text: str | None, cuts: list[float]) -> list[tuple[str, int, in
     for start, token in tokens:
         spans += [("hex", start + m.start(), start + m.end()) for m in HEX.finditer(token)]
     known = sorted(s[1:] for s in spans)
+    starts, reach = [a for a, _ in known], [0, *accumulate((b for _, b in known), max)]
     for start, token in tokens:
-        if _mixed(token) and not any(a < start + len(token) and b > start for a, b in known) \
-                and randomness(token) >= cuts[_length_class(token)]:
-            spans.append(("random", start, start + len(token)))
+        end = start + len(token)
+        if _mixed(token) and reach[bisect_left(starts, end)] <= start and randomness(token) >= cuts[_length_class(token)]:
+            spans.append(("random", start, end))
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

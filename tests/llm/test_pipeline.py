@@ -20,3 +20,18 @@ def test_all_stages(spark, tables_dir):
         assert out.columns == docs.columns and 0 < out.count(), name
     ids = corpus_pipeline.run(spark, tables_dir)
     assert ids.filter("size(ids) > 0").count() > 100
+
+
+def test_stages_on_odd_rows_and_on_none(spark, tables_dir):
+    # The token is made up for the test.
+    rows = [(1, None, None, None), (2, "", "en", "web1"), (2, "", "en", "web1"), (None, "a token=abcdef01 b", "de", None), (5, "w " * 60_000, None, "book1")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").withColumn("n_chars", F.length("text").cast("long"))
+    for name in ("mix", "score", "copies", "key", "fingerprint", "ids"):
+        docs = docs.withColumn(name, F.lit(f"own {name}"))
+    for name, step in corpus_pipeline.STAGES[:-1]:
+        out = step(spark, docs, tables_dir)
+        assert out.schema.names == docs.columns and out.filter("mix != 'own mix' OR score != 'own score'").count() == 0, name
+        assert step(spark, docs.limit(0), tables_dir).count() == 0, name
+    tokens = corpus_pipeline.tokenise(spark, docs, tables_dir)
+    assert tokens.count() == len(rows) and tokens.filter("size(ids) = 0").count() == 3
+    assert corpus_pipeline.tokenise(spark, docs.limit(0), tables_dir).count() == 0

@@ -31,6 +31,15 @@ def test_random_tokens_are_found_and_words_are_not(spark):
     assert len({r[0] for r in found}) > 45 and {r[0] for r in found} <= set(keys)
 
 
+def test_a_token_that_a_pattern_has_found_is_not_found_again():
+    # All credentials here are made up for the test.
+    text = "token=abcdef0123456789abcdef01 x1y2z3x1y2z3x1y2z3 " + "0a" * 12 + " secret: q1w2e3r4t5y6u7i8o9"
+    found = secrets.find_secrets(text, [0.0] * len(secrets.LENGTHS))
+    assert [(k, text[a:b]) for k, a, b in found] == [
+        ("assign", "token=abcdef0123456789abcdef01"), ("hex", "abcdef0123456789abcdef01"),
+        ("random", "x1y2z3x1y2z3x1y2z3"), ("hex", "0a" * 12), ("assign", "secret: q1w2e3r4t5y6u7i8o9")]
+
+
 def test_redaction(spark):
     docs = spark.createDataFrame([("a token=abcdef01 b",), (None,), ("",), ("plain",)], "text string")
     assert [r[0] for r in docs.select(secrets.redactor(NONE)("text")).collect()] == ["a [SECRET] b", None, "", "plain"]
