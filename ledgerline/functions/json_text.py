@@ -73,11 +73,12 @@ def messages_text(raw_messages: Column, document: Column) -> Column:
     return F.when(raw_messages.isNull(), absent_or_null).otherwise(_canonical_json_udf(raw_messages))
 
 
-def message_descriptions(document: Column) -> Column:
-    """The distinct ``Description`` texts of the objects in the document's list of messages.
+def message_descriptions(message: Column) -> Column:
+    """The distinct ``Description`` texts of the objects in a document's list of messages,
+    given as its canonical text, in which no object repeats a key.
 
     Messages that are not a list, and descriptions that are not text, give none."""
-    messages = F.try_variant_get(F.from_json(document, "Messages variant", JSON_LIMITS)["Messages"], "$", "array<variant>")
+    messages = F.try_variant_get(F.from_json(message, "variant", JSON_LIMITS), "$", "array<variant>")
     is_text = lambda m: F.schema_of_variant(F.try_variant_get(m, "$.Description", "variant")) == "STRING"
     texts = F.transform(F.filter(messages, is_text), lambda m: F.try_variant_get(m, "$.Description", "string"))
     return F.array_distinct(F.coalesce(texts, F.array().cast("array<string>")))

@@ -301,15 +301,14 @@ def metric_message_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     Points are summed per document and metric first. The sums of the other
     documents are those of all documents less those of the carrying ones;
     infinite values are counted apart, as they can't be subtracted."""
-    raw = _raw(spark, tables_dir).withColumn("descriptions", message_descriptions(F.col("json_content")))
-    pts = _numbers(_with_id(flatten.flatten_metrics(raw, None)))
+    pts = _numbers(_with_id(flatten.flatten_metrics(_raw(spark, tables_dir), None)))
     v, infinity = F.col("load_time"), float("inf")
-    per_document = files.stage_parquet(pts.groupBy("raw_id", "id", "descriptions").agg(
+    per_document = files.stage_parquet(pts.groupBy("raw_id", "id", "message").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.when(F.abs(v) < infinity, v).otherwise(0.0)).alias("total"),
         F.count_if(v == infinity).alias("up"), F.count_if(v == -infinity).alias("down")), tables.work_dir(spark, "message-impact"))
     parts = ("n", "total", "up", "down")
     overall = per_document.groupBy("id").agg(*(F.sum(c).alias(f"all_{c}") for c in parts))
-    carrying = per_document.withColumn("description", F.explode("descriptions")).groupBy("description", "id").agg(
+    carrying = per_document.withColumn("description", F.explode(message_descriptions(F.col("message")))).groupBy("description", "id").agg(
         F.count(F.lit(1)).alias("documents"), *(F.sum(c).alias(c) for c in parts))
 
     def mean(n, total, up, down):

@@ -50,7 +50,7 @@ def test_message_impact(spark, tmp_path):
     def doc(values, messages):
         return f'{{"MetricDataResults": [{{"Id": "a", "Timestamps": [], "Values": {values}}}], "Messages": {messages}}}'
 
-    slow = '[{"Description": "sl\\u006fw"}, {"Description": "slow"}, {"Description": 5}, "slow", null]'
+    slow = '[{"Description": "sl\\u006fw"}, {"Description": "x", "Description": "slow"}, {"Description": 5}, "slow", null]'
     texts = [doc("[60000, 180000]", slow), doc("[60000]", '[{"Description": "slow"}, {"Description": "Slow"}]'),
              doc('[300000, "NaN"]', '{"Description": "slow"}'), doc('["inf"]', '[{"Description": "odd"}]'), doc("[300000]", "null")]
     raw = [(i, f"{i}.json", text, wall(2025, 6, 1)) for i, text in enumerate(texts)]
