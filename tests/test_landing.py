@@ -65,6 +65,21 @@ def test_validation_problems(spark):
                    "badts.json": "bad_timestamp", "numts.json": "bad_timestamp"}
 
 
+def test_large_files_keep_the_same_rules(spark, monkeypatch):
+    stamps = lambda x: '{"MetricDataResults": [{"Timestamps": %s, "Values": [1, "2", null]}]}' % x
+    cases = [  # made-up file texts
+        GOOD, "{}", '{"MetricDataResults": []}', '{"MetricDataResults": null}', '{"MetricDataResults": {"Id": "x"}}', '{"MetricDataResults": "[]"}',
+        '{"MetricDataResults": [1]}', '{"MetricDataResults": [null]}', '{"MetricDataResults": ["{}"]}', '{"MetricDataResults": [[]]}',
+        '{"MetricDataResults": [{}, {"Values": {}}]}', '{"MetricDataResults": [{"Values": ""}]}', '{"Messages": [], "Messages": 1}',
+        stamps("null"), stamps('"[]"'), stamps('["", null, "2025-01-01", "2025-01-01T10:00Z"]'), stamps('["junk"]'), stamps("[20250101]"),
+        stamps('["2025-13-01"]'), stamps("[[]]"), stamps("[{}]"), stamps("[true]"), "[1]", "", '{"MetricDataResults": [']
+    df = _files(spark, [(f"inbox/run=2025-07-01/{k}.json", v) for k, v in enumerate(cases)])
+    problems = lambda: {r["file_name"]: r["problem"] for r in landing.validate_files(df).collect()}
+    small = problems()
+    monkeypatch.setattr(landing, "VARIANT_BYTES", 0)
+    assert problems() == small and {"bad_series_list", "bad_series", "bad_timestamp"} <= set(small.values())
+
+
 def _raw_base(spark, path, docs):
     rows = [(i + 1, n, c, dt.datetime(2025, 6, 1)) for i, (n, c) in enumerate(docs)]
     spark.createDataFrame(rows, settings.RAW_DOCUMENT_SCHEMA).write.parquet(path)
