@@ -9,6 +9,7 @@ predicted family. Scoring is done with DataFrame functions alone."""
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -36,8 +37,10 @@ NOTICES = {
             "Licensed under the Mozilla Public License, version 2.0"],
 }
 BACKGROUND = 4_000  # paragraphs of the corpus the model is trained and calibrated on, about
+WITHIN = 40  # background paragraphs that each notice is put into for training, about
 FALSE_SHARE = 0.001  # of background paragraphs that may pass as a licence
 SHARED_PAIRS = 0.5
+LEAST_PAIRS = 3  # shared with a notice by background that is taken for one
 NOT_WORD = "[^a-z0-9]+"
 
 
@@ -52,31 +55,40 @@ def grams_of(words: list[str]) -> list[str]:
 
 @dataclass
 class LicenceModel:
-    """``weights``: for each n-gram, its weight by family, against the class unknown, which has 0."""
+    """``weights``: for each n-gram, its weight by family, against the class unknown, which has 0.
+    ``telling``: words of which every paragraph with a score of 0.5 or more has at least one."""
 
     families: list[str]
     weights: dict[str, list[float]]
     bias: list[float]
+    telling: list[str]
 
-    def telling_words(self) -> list[str]:
-        """Words of which a paragraph has at least one if any n-gram applies to it."""
-        return sorted(g for g in self.weights if " " not in g)
 
+def pairs_of(text: str) -> set[str]:
+    return {g for g in grams_of(words_of(text)) if " " in g}
+
+
+NOTICE_PAIRS = [pairs_of(n) for notices in NOTICES.values() for n in notices]
 
-def train(background: list[str], steps: int = 300) -> LicenceModel:
-    """Fit the regression on the notices, pieces of them, and background paragraphs.
 
-    N-grams are those of the notices, without words that the background uses too, and
-    with pairs only where one of their words remains."""
+def reads_like_a_notice(paragraph: str) -> bool:
+    """Whether it shares enough word pairs with a notice, and more than everyday English would."""
+    own = pairs_of(paragraph)
+    return any(len(own & pairs) >= max(LEAST_PAIRS, SHARED_PAIRS * min(len(own), len(pairs))) for pairs in NOTICE_PAIRS)
+
+
+def train(background: list[str], steps: int = 300) -> LicenceModel:
+    """Fit the regression on the notices, pieces of them, notices within other text, and
+    background paragraphs. Its n-grams are all those of the notices."""
     families = sorted(NOTICES)
     # Background that reads like a notice would teach the model to overlook it.
-    plain = [words for words in map(words_of, background) if not {"license", "licence", "licensed", "licenced"} & set(words)]
-    common = {w for words in plain for w in words}
+    plain = [words_of(p) for p in background if not {"license", "licence", "licensed", "licenced"} & set(words_of(p)) and not reads_like_a_notice(p)]
     labelled = []
     for k, family in enumerate(families):
-        for words in map(words_of, NOTICES[family]):
+        for i, words in enumerate(map(words_of, NOTICES[family])):
             labelled += [(words, k)] * 4 + [(words[a:a + size], k) for size in (6, 10) for a in range(0, len(words) - size, 3)]
-    vocabulary = sorted({g for words, _ in labelled for g in grams_of(words) if not set(g.split()) <= common})
+            labelled += [(words + around, k) for around in plain[i::max(1, len(plain) // WITHIN)]]
+    vocabulary = sorted({g for notices in NOTICES.values() for n in notices for g in grams_of(words_of(n))})
     places = {g: i for i, g in enumerate(vocabulary)}
     labelled += [(words, len(families)) for words in plain] + [([], len(families))] * 20
     rows = np.zeros((len(labelled), len(vocabulary) + 1))
@@ -86,15 +98,34 @@ def train(background: list[str], steps: int = 300) -> LicenceModel:
     classes = np.array([k for _, k in labelled])
     target = np.eye(len(families) + 1)[classes]
     share = 1 / np.bincount(classes, minlength=len(families) + 1)[classes]  # every class weighs the same
-    weights = np.zeros((rows.shape[1], len(families) + 1))
-    for _ in range(steps):
-        chance = _softmax(rows @ weights)
-        weights += 2.0 * (rows.T @ ((target - chance) * share[:, None]) - 1e-4 * weights)
+    step = 2 / np.linalg.norm(rows * np.sqrt(share)[:, None], 2)**2  # the longest that cannot overshoot
+    weights = last = np.zeros((rows.shape[1], len(families) + 1))
+    for k in range(steps):  # gradient steps with momentum
+        ahead = weights + k / (k + 3) * (weights - last)
+        last, weights = weights, ahead + step * (rows.T @ ((target - _softmax(rows @ ahead)) * share[:, None]) - 1e-4 * ahead)
     weights -= weights[:, -1:]
-    # Calibration: shift the class unknown until the background stays within its share.
-    lead = (rows[classes == len(families)] @ weights)[:, :-1].max(axis=1)
-    weights[-1, :-1] -= max(0.0, float(np.quantile(lead, 1 - FALSE_SHARE)))
-    return LicenceModel(families, {g: weights[i, :-1].round(6).tolist() for g, i in places.items()}, weights[-1, :-1].round(6).tolist())
+    # Calibration: shift the class unknown until the background that has any of the n-grams stays within its share.
+    lead = (rows[(classes == len(families)) & (rows.sum(axis=1) > 1)] @ weights)[:, :-1].max(axis=1)
+    weights[-1, :-1] -= max(0.0, float(np.quantile(lead, 1 - FALSE_SHARE))) if len(lead) else 0.0
+    used = Counter(w for words in plain for w in set(words))
+    return LicenceModel(families, {g: weights[i, :-1].round(6).tolist() for g, i in places.items()}, weights[-1, :-1].round(6).tolist(),
+                        _telling_words(places, weights[:, :-1], used))
+
+
+def _telling_words(places: dict[str, int], weights: np.ndarray, used: Counter) -> list[str]:
+    """The words of the n-grams without the most used ones, as many as cannot lift any family
+    above the class unknown, even all together. A pair counts with its less used word."""
+    lift: dict[str, np.ndarray] = {}
+    for gram, i in places.items():
+        word = min(gram.split(), key=lambda w: used[w])
+        lift[word] = lift.get(word, 0) + np.maximum(weights[i], 0)
+    left, telling = -weights[-1] - 0.01, []
+    for word in sorted(lift, key=lambda w: (-used[w], w)):
+        if used[word] and (lift[word] < left).all():
+            left = left - lift[word]
+        else:
+            telling.append(word)
+    return telling
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
@@ -123,20 +154,27 @@ def find_licences(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id",
     ``score`` (0 to 1), ``shared_pairs`` with the nearest notice, and the paragraph.
 
     Paragraphs end at line breaks. Null and empty texts have none; repeated rows give repeated finds."""
-    telling = F.array(*map(F.lit, model.telling_words()))
     weights = F.map_from_arrays(F.array(*map(F.lit, model.weights)), F.array(*(F.array(*map(F.lit, w)) for w in model.weights.values())))
+    noted = sorted(set().union(*NOTICE_PAIRS))
+    few = SHARED_PAIRS * F.lit(min(map(len, NOTICE_PAIRS)))
+    may_match = lambda pairs: F.size(F.filter(pairs, lambda g: g.isin(noted))) >= F.least(few, SHARED_PAIRS * F.greatest(F.size(pairs), F.lit(1)))
+    notices = F.array(*(F.array(*(F.array(*map(F.lit, sorted(pairs_of(n)))) for n in NOTICES[f])) for f in model.families))
+    shared = lambda pairs, candidates: F.array_max(F.transform(candidates, lambda n: F.size(F.array_intersect(pairs, n))
+                                                               / F.greatest(F.least(F.size(n), F.size(pairs)), F.lit(1))))
+    matches = lambda pairs: may_match(pairs) & (shared(pairs, F.flatten(notices)) >= SHARED_PAIRS)
+    telling = F.array(*map(F.lit, model.telling))
+    # Each paragraph's words and pairs are passed on as bound values, so that they are made once.
     lines = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter(F.arrays_overlap(F.split(F.lower("text"), NOT_WORD), telling))
              .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
-             .withColumn("words", _words(F.col("paragraph"))).filter(F.arrays_overlap("words", telling)).withColumn("pairs", _pairs(F.col("words"))))
+             .filter(F.arrays_overlap(F.split(F.lower("paragraph"), NOT_WORD), telling))
+             .filter(F.exists(F.transform(F.array(_words(F.col("paragraph"))), _pairs), matches))
+             .withColumn("words", _words(F.col("paragraph"))).withColumn("pairs", _pairs(F.col("words"))))
     known = F.filter(F.transform(F.concat(F.array_distinct("words"), "pairs"), lambda g: F.try_element_at(weights, g)), lambda w: w.isNotNull())
     logits = F.aggregate(known, F.array(*map(F.lit, model.bias)), lambda total, w: F.zip_with(total, w, lambda a, b: a + b))
     best = F.array_max(F.transform("logits", lambda x, i: F.struct(x.alias("logit"), i.alias("family"))))
     whole = F.aggregate("logits", F.lit(1.0), lambda total, x: total + F.exp(x))
-    notices = F.array(*(F.array(*(F.array(*(F.lit(g) for g in grams_of(words_of(n)) if " " in g)) for n in NOTICES[f])) for f in model.families))
-    shared = F.array_max(F.transform(F.get(notices, F.col("best.family")), lambda n: F.size(F.array_intersect("pairs", n))
-                                     / F.greatest(F.least(F.size(n), F.size("pairs")), F.lit(1))))
     return (lines.withColumn("logits", logits).withColumn("best", best).withColumn("score", F.exp("best.logit") / whole)
-            .filter("score >= 0.5").withColumn("shared_pairs", shared).filter(F.col("shared_pairs") >= SHARED_PAIRS)
+            .filter("score >= 0.5").withColumn("shared_pairs", shared(F.col("pairs"), F.get(notices, F.col("best.family")))).filter(F.col("shared_pairs") >= SHARED_PAIRS)
             .select("doc_id", "paragraph_no", F.get(F.array(*map(F.lit, model.families)), F.col("best.family")).alias("licence"),
                     "score", "shared_pairs", "paragraph"))
 

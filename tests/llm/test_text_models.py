@@ -54,3 +54,14 @@ def test_licences(spark):
     model = licences.train(["It rained all day.", "They went to the market and came back."])
     found = licences.find_licences(docs.unionByName(docs.limit(1)), model)
     assert sorted((r.doc_id, r.paragraph_no, r.licence) for r in found.collect()) == [(0, 1, "mit"), (0, 1, "mit"), (1, 0, "apache"), (5, 0, "gpl")]
+
+
+def test_notices_are_found_where_the_corpus_uses_their_words(spark):
+    prose = ["The above is subject to the conditions of use and to notice.", "Permission to obtain a copy is granted to any person free of charge.",
+             "Files in source and binary forms are provided with the software and its documentation.", "It rained all day, and they went to the market."]
+    notices = [("mit", licences.NOTICES["mit"][2]), ("mit", licences.NOTICES["mit"][3]), ("bsd", licences.NOTICES["bsd"][1])]
+    model = licences.train(prose * 20 + [n for _, n in notices])
+    texts = [n for _, n in notices] + [f"{prose[3]} {prose[2]} {notices[2][1]}. {prose[0]}"] + prose
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
+    assert sorted((r.doc_id, r.licence) for r in found) == [(0, "mit"), (1, "mit"), (2, "bsd"), (3, "bsd")]
+    assert model.bias != licences.train([]).bias  # the background that shares words with notices has a say
