@@ -43,6 +43,19 @@ def extract_json_fields(c: Column | str, strict: bool = False) -> Column:
     return F.from_json(_col(c), settings.DOCUMENT_SCHEMA, {**JSON_LIMITS, **options})
 
 
+def mark_text_true(series: Column, document: Column | str) -> Column:
+    """Put quotes around the text "true" among the series' values, so that it differs from
+    JSON's true, which reads as the same text. Only documents holding either are read again."""
+    typed = F.from_json(_col(document), "MetricDataResults array<struct<Values array<variant>>>", JSON_LIMITS)["MetricDataResults"]
+
+    def value(text: Column, kind: Column) -> Column:
+        return F.when((text == "true") & (F.schema_of_variant(kind) == "STRING"), F.lit('"true"')).otherwise(text)
+
+    marked = F.zip_with(series, typed, lambda s, t: F.when(s["Values"].isNull(), s).otherwise(
+        s.withField("Values", F.zip_with(s["Values"], t["Values"], value))))
+    return F.when(F.exists(series, lambda s: F.array_contains(s["Values"], "true")), F.coalesce(marked, series)).otherwise(series)
+
+
 def default_if_empty(arr: Column | str) -> Column:
     """A missing, null or empty array becomes a one-element array holding null.
 
@@ -125,9 +138,9 @@ def is_numeric_text(c: Column | str) -> Column:
 
 
 def number_or_zero(c: Column | str) -> Column:
-    """Read a number or numeric text as a double; anything else, null included, is 0."""
+    """Read a number or numeric text as a double, and JSON's true as 1; anything else, null included, is 0."""
     c = _col(c)
-    return F.coalesce(F.when(is_numeric_text(c), F.trim(c).try_cast("double")), F.lit(0.0))
+    return F.coalesce(F.when(is_numeric_text(c), F.trim(c).try_cast("double")).when(c == "true", 1.0), F.lit(0.0))
 
 
 def ms_to_minutes(c: Column | str) -> Column:

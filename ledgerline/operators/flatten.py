@@ -25,10 +25,11 @@ def parse_documents(raw: DataFrame, strict: bool = False) -> DataFrame:
     malformed document has no series; with ``strict`` it raises instead."""
     parsed = raw.withColumn("_doc", mf.extract_json_fields("json_content", strict))
     extra = [c for c in raw.columns if c not in ("id", "json_content")]
+    parsed = parsed.withColumn("_series", mf.mark_text_true(F.col("_doc.MetricDataResults"), "json_content"))
     return parsed.select(
         F.col("id").alias("raw_id"),
         *extra,
-        F.col("_doc.MetricDataResults").alias("series"),
+        F.col("_series").alias("series"),
         messages_text(F.col("_doc.Messages"), F.col("json_content")).alias("message"),
     )
 

@@ -25,8 +25,8 @@ def check_contract(df: DataFrame, keys: list[str], not_null: list[str] = (),
     One row per rule, zero counts included: ``(rule, column, violations)``.
     ``duplicate_key`` counts keys found on two or more rows; lengths are in
     Unicode code points and nulls pass length and order rules. ``time_order``
-    maps a column to the column it must not precede. The checks are one
-    aggregate over the rows plus one grouped count of the keys."""
+    maps a column to the column it must not precede. Rows are read once: they are
+    counted by key, and these counts are summed up."""
     max_lengths = dict(max_lengths or {})
     time_order = dict(time_order or {})
     checks: list[tuple[str, str, F.Column]] = []
@@ -37,16 +37,12 @@ def check_contract(df: DataFrame, keys: list[str], not_null: list[str] = (),
     for c, before in time_order.items():
         checks.append(("time_order", c, F.count_if(F.col(c) < F.col(before))))
     key_label = ", ".join(keys)
-    dup = (df.groupBy(*keys).count().filter(F.col("count") > 1)
-           .agg(F.count(F.lit(1)).alias("violations"))
-           .select(F.lit("duplicate_key").alias("rule"), F.lit(key_label).alias("column"),
-                   F.col("violations").cast("long")))
-    if not checks:
-        return dup
-    counts = df.agg(*[e.alias(f"_c{i}") for i, (_, _, e) in enumerate(checks)])
-    stack = ", ".join(f"'{r}', '{c}', cast(_c{i} as bigint)" for i, (r, c, _) in enumerate(checks))
-    rows = counts.selectExpr(f"stack({len(checks)}, {stack}) as (rule, column, violations)")
-    return dup.unionByName(rows)
+    by_key = df.groupBy(*(F.col(k).alias(f"_k{i}") for i, k in enumerate(keys))).agg(
+        F.count(F.lit(1)).alias("_rows"), *(e.alias(f"_c{i}") for i, (_, _, e) in enumerate(checks)))
+    totals = by_key.agg(F.count_if(F.col("_rows") > 1).alias("_dup"),
+                        *(F.coalesce(F.sum(f"_c{i}"), F.lit(0)).alias(f"_c{i}") for i in range(len(checks))))
+    stack = "".join(f", '{r}', '{c}', _c{i}" for i, (r, c, _) in enumerate(checks))
+    return totals.selectExpr(f"stack({len(checks) + 1}, 'duplicate_key', '{key_label}', _dup{stack}) as (rule, column, violations)")
 
 
 def _count_elements(arr: F.Column, pred) -> F.Column:

@@ -32,12 +32,12 @@ def distinct_concat(points: DataFrame, keys: list[str], text: str = "message",
 
 def message_partials(points: DataFrame, keys: list[str] = settings.METRIC_KEYS) -> DataFrame:
     """Mergeable partial aggregates per (keys, message): first raw id, sum and
-    count of the non-NaN minutes. Points without an id are dropped."""
+    count of the non-NaN minutes, and the number of points. Points without an id
+    have groups of their own, which only count."""
     v = mf.nan_to_null("load_time")
-    return (drop_null_ids(points)
-            .groupBy(*keys, "message")
+    return (points.groupBy(*keys, "message")
             .agg(F.min("raw_id").alias("first_raw_id"), F.sum(v).alias("minutes_sum"),
-                 F.count(v).alias("minutes_n")))
+                 F.count(v).alias("minutes_n"), F.count(F.lit(1)).alias("points")))
 
 
 def merge_partials(*parts: DataFrame, keys: list[str] = settings.METRIC_KEYS) -> DataFrame:
@@ -47,14 +47,14 @@ def merge_partials(*parts: DataFrame, keys: list[str] = settings.METRIC_KEYS) ->
         union = union.unionByName(p)
     return union.groupBy(*keys, "message").agg(
         F.min("first_raw_id").alias("first_raw_id"), F.sum("minutes_sum").alias("minutes_sum"),
-        F.sum("minutes_n").alias("minutes_n"))
+        F.sum("minutes_n").alias("minutes_n"), F.sum("points").alias("points"))
 
 
 def finalize_partials(partials: DataFrame, keys: list[str] = settings.METRIC_KEYS,
                       sep: str = settings.MESSAGE_SEPARATOR) -> DataFrame:
     """Daily rows from partials: mean of the non-NaN minutes (null if none) and
-    the distinct messages joined in order of their first raw id."""
-    return partials.groupBy(*keys).agg(
+    the distinct messages joined in order of their first raw id. Groups without an id give none."""
+    return drop_null_ids(partials).groupBy(*keys).agg(
         F.try_divide(F.sum("minutes_sum"), F.sum("minutes_n")).alias("load_time"),
         _ordered_listagg("message", "first_raw_id", sep).alias("message"),
     ).select(*settings.METRIC_COLUMNS)

@@ -42,6 +42,7 @@ points AS (
               WHEN vt = 'VARCHAR' AND regexp_full_match(vs,
                 '\s*[+-]?((\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?|[Nn][Aa][Nn]|[Ii][Nn][Ff]([Ii][Nn][Ii][Tt][Yy])?)\s*')
                 THEN CAST(trim(vs) AS DOUBLE)
+              WHEN vt = 'BOOLEAN' AND vs = 'true' THEN 1.0
               ELSE 0.0 END / 1000.0 / 60.0 AS load_time
   FROM typed)
 """

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
@@ -84,41 +84,26 @@ def daily_rollup(raw: DataFrame, target: DataFrame, run_ts: datetime, out_dir: s
     """Roll all raw documents up to daily means and upsert them into ``target``.
 
     Point records are staged between flattening and aggregation; the new
-    table is written to ``out_dir`` (never over its input). Stage counts are
-    gathered by observers during the writes, without extra passes."""
+    table is written to ``out_dir`` (never over its input). Stage counts come
+    from the written tables."""
     spark = raw.sparkSession
     if tables.reads_from(target, out_dir) or tables.reads_from(raw, out_dir):
         raise ValueError("the daily table must be written to a new location")
-    obs_docs, obs_points = Observation("documents"), Observation("points")
-    obs_daily, obs_table = Observation("daily"), Observation("table")
-
-    docs = flatten.parse_documents(raw).observe(
-        obs_docs, F.count(F.lit(1)).alias("documents"),
-        F.sum(F.coalesce(F.size("series"), F.lit(0))).alias("series"))
-    points = flatten.explode_points(flatten.explode_series(docs), run_ts, zone) \
-        .select(*settings.POINT_SCHEMA.fieldNames()) \
-        .observe(obs_points, F.count(F.lit(1)).alias("points"),
-                 F.count("id").alias("points_with_id"))
+    read, seen = raw.count(), Observation("series")
+    docs = flatten.parse_documents(raw).observe(seen, F.sum(F.coalesce(F.size("series"), F.lit(0))).alias("series"))
+    points = flatten.explode_points(flatten.explode_series(docs), run_ts, zone).select(*settings.POINT_SCHEMA.fieldNames())
     if stage_format == "json":
         staged = files.stage_json(points, f"{out_dir}/points")
     else:
         staged = files.stage_parquet(points, f"{out_dir}/points")
-
-    produced = files.stage_parquet(
-        rollup.daily_means(staged).observe(obs_daily, F.count(F.lit(1)).alias("daily_rows")),
-        f"{out_dir}/produced")
-    table = rollup.upsert_replace(target.select(*settings.METRIC_COLUMNS), produced,
-                                  settings.METRIC_KEYS)
-    table = files.stage_parquet(
-        table.observe(obs_table, F.count(F.lit(1)).alias("table_rows")), f"{out_dir}/table")
-
-    d, p = obs_docs.get, obs_points.get
+    produced = files.stage_parquet(rollup.daily_means(staged), f"{out_dir}/produced")
+    table = files.stage_parquet(rollup.upsert_replace(target.select(*settings.METRIC_COLUMNS), produced, settings.METRIC_KEYS),
+                                f"{out_dir}/table")
+    n_points = staged.agg(F.count(F.lit(1)), F.count("id")).first()
     counts = quality.counts_frame(spark, [
-        ("documents", d.get("documents")), ("series", d.get("series")),
-        ("points", p.get("points")), ("points_with_id", p.get("points_with_id")),
-        ("daily_rows", obs_daily.get.get("daily_rows")),
-        ("table_rows", obs_table.get.get("table_rows")),
-    ])
+        # Spark drops a plan over no rows, and its observer with it.
+        ("documents", read), ("series", seen.get["series"] if read else 0), ("points", n_points[0]), ("points_with_id", n_points[1]),
+        ("daily_rows", produced.count()), ("table_rows", table.count())])
     return RollupResult(table, produced, counts, out_dir)
 
 
@@ -223,7 +208,8 @@ def metric_hourly_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_load_time_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points per metric in 0.01-minute buckets; one minute and above share bucket 100."""
     pts = _numbers(_with_id(_points(spark, tables_dir)))
-    bucket = F.least(F.floor(F.col("load_time") * 100), F.lit(100)).cast("int")
+    # Beyond the smallest whole number that the column holds, values share its bucket.
+    bucket = F.greatest(F.least(F.floor(F.col("load_time") * 100), F.lit(100)), F.lit(-2**31)).cast("int")
     return pts.groupBy("id", bucket.alias("bucket")).agg(F.count(F.lit(1)).alias("points"))
 
 
@@ -298,25 +284,35 @@ def metric_message_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_message_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean minutes of each metric in the documents that carry a warning, and in all others.
 
-    Points are summed per document and metric first. The sums of the other
-    documents are those of all documents less those of the carrying ones;
-    infinite values are counted apart, as they can't be subtracted."""
+    Points are summed per document and metric first. The sums of the other documents are
+    those of all documents less those of the carrying ones. So that a huge value leaves
+    nothing behind when it is taken off again, sums are decimals, one for each power of
+    10^9 that the values reach; infinite values are only counted."""
     pts = _numbers(_with_id(flatten.flatten_metrics(_raw(spark, tables_dir), None)))
     v, infinity = F.col("load_time"), float("inf")
-    per_document = files.stage_parquet(pts.groupBy("raw_id", "id", "message").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(F.abs(v) < infinity, v).otherwise(0.0)).alias("total"),
+    finite = (F.abs(v) < infinity) & (v != 0)
+    power = F.when(finite, F.greatest(F.floor(F.log10(F.abs(v)) / 9), F.lit(-33))).otherwise(0).cast("int")
+    part = F.when(finite, v / F.pow(F.lit(10.0), F.col("power") * 9)).otherwise(0.0).cast("decimal(38,17)")
+    per_document = files.stage_parquet(pts.withColumn("power", power).groupBy("raw_id", "id", "message", "power").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(part).alias("total"),
         F.count_if(v == infinity).alias("up"), F.count_if(v == -infinity).alias("down")), tables.work_dir(spark, "message-impact"))
     parts = ("n", "total", "up", "down")
-    overall = per_document.groupBy("id").agg(*(F.sum(c).alias(f"all_{c}") for c in parts))
-    carrying = per_document.withColumn("description", F.explode(message_descriptions(F.col("message")))).groupBy("description", "id").agg(
-        F.count(F.lit(1)).alias("documents"), *(F.sum(c).alias(c) for c in parts))
-
-    def mean(n, total, up, down):
-        return F.when(n > 0, (total + F.when(up > 0, infinity).otherwise(0.0) - F.when(down > 0, infinity).otherwise(0.0)) / n)
-
-    return carrying.join(overall, "id").select(
-        "description", "id", "documents", mean(*map(F.col, parts)).alias("load_time_with"),
-        mean(*(F.col(f"all_{c}") - F.col(c) for c in parts)).alias("load_time_without"))
+    overall = per_document.groupBy("id", "power").agg(*(F.sum(c).alias(f"all_{c}") for c in parts))
+    warned = per_document.withColumn("description", F.explode(message_descriptions(F.col("message"))))
+    documents = warned.groupBy("description", "id").agg(F.count_distinct("raw_id").alias("documents"))
+    carrying = warned.groupBy("description", "id", "power").agg(*(F.sum(c).alias(c) for c in parts))
+    # Every power that the metric has anywhere, for each warning that its documents carry.
+    both = documents.join(overall, "id").join(carrying, ["description", "id", "power"], "left")
+
+    def mean(n: Column, total: Column, up: Column, down: Column) -> Column:
+        minutes = F.sum(total.cast("double") * F.pow(F.lit(10.0), F.col("power") * 9))
+        beyond = F.when(F.sum(up) > 0, infinity).otherwise(0.0) - F.when(F.sum(down) > 0, infinity).otherwise(0.0)
+        return F.when(F.sum(n) > 0, (minutes + beyond) / F.sum(n))
+
+    own = [F.coalesce(c, F.lit(0)) for c in parts]
+    return both.groupBy("description", "id", "documents").agg(
+        mean(*own).alias("load_time_with"), mean(*(F.col(f"all_{c}") - o for c, o in zip(parts, own))).alias("load_time_without")) \
+        .select("description", "id", "documents", "load_time_with", "load_time_without")
 
 
 def raw_duplicate_landings(spark: SparkSession, tables_dir: str) -> DataFrame:

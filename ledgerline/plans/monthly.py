@@ -10,7 +10,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timezone
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline import settings
@@ -51,26 +51,22 @@ class RawHistory:
     def append(self, rows: DataFrame, path: str) -> tuple["RawHistory", int]:
         """Write new rows as one more batch; earlier batches are never rewritten.
 
-        Returns the longer history and the number of rows landed, both
-        observed while the batch is written."""
-        obs = Observation("landed")
-        out = rows.select(*settings.RAW_DOCUMENT_SCHEMA.fieldNames()) \
-            .observe(obs, F.count(F.lit(1)).alias("n"), F.max("id").alias("m"))
-        out.write.mode("errorifexists").parquet(path)
-        landed = obs.get
-        top = landed.get("m")
-        return RawHistory(self.paths + [path], max(self.max_id, top or self.max_id)), int(landed["n"])
+        Returns the longer history and the number of rows landed."""
+        batch = files.stage_parquet(rows.select(*settings.RAW_DOCUMENT_SCHEMA.fieldNames()), path)
+        landed = batch.agg(F.count("id").alias("n"), F.max("id").alias("m")).first()
+        return RawHistory(self.paths + [path], max(self.max_id, landed["m"] or self.max_id)), landed["n"]
 
 
 def land_documents(docs: DataFrame, history: RawHistory, run_ts: datetime, path: str
                    ) -> tuple[DataFrame, RawHistory]:
     """Append documents (``file_name``, ``json_content``), for example from
     ``scan_json_files``, to the raw history: ids above every existing id in
-    file-name order, ``loaded_at`` the run's UTC wall time. Never deduplicates."""
+    file-name order, ``loaded_at`` the run's UTC wall time. Files have different
+    names; their texts are never deduplicated."""
     stamp = run_ts.astimezone(timezone.utc).replace(tzinfo=None).isoformat(sep=" ")
     rows = docs.select("file_name", "json_content",
                        F.lit(stamp).cast("timestamp_ntz").alias("loaded_at"))
-    rows = landing.assign_ids(rows, history.max_id, ["file_name", "json_content"])
+    rows = landing.assign_ids(rows, history.max_id, ["file_name"])
     new_history, _ = history.append(rows, path)
     return docs.sparkSession.read.parquet(path), new_history
 
@@ -175,15 +171,15 @@ RUN_REPORT = ("run_date date, outcome string, selected_files long, invalid_files
 
 def staged_partials(raw: DataFrame, path: str, earlier: DataFrame | None = None) -> tuple[DataFrame, int]:
     """Mergeable partial aggregates of raw documents, merged with ``earlier`` ones
-    and written; and the number of point records in ``raw``.
+    and written; and the number of point records in all of them.
 
     The day is left open (null) for blank timestamps, which each run dates on
     its own day."""
-    obs = Observation("points")
-    partials = rollup.message_partials(flatten.flatten_metrics(raw, None).observe(obs, F.count(F.lit(1)).alias("n")))
+    partials = rollup.message_partials(flatten.flatten_metrics(raw, None))
     if earlier is not None:
         partials = rollup.merge_partials(earlier, partials, keys=settings.METRIC_KEYS)
-    return files.stage_parquet(partials, path), int(obs.get["n"])
+    partials = files.stage_parquet(partials, path)
+    return partials, partials.agg(F.sum("points")).first()[0] or 0
 
 
 def rollup_at(partials: DataFrame, run_ts: datetime) -> DataFrame:
@@ -219,20 +215,16 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
                 d, "rejected", n_selected[d], n_invalid[d], 0, 0, 0, 0, table_rows)))
             continue
         tag = d.isoformat()
-        n_landed = new_points = 0
+        n_landed = 0
         if d in n_selected:
             landed, history, n_landed = land_folder(selected, d, history, f"{work}/raw/run={tag}")
-            partials, new_points = staged_partials(landed, f"{work}/partials/run={tag}", partials)
-        produced_obs, table_obs = Observation("produced"), Observation("table")
-        produced = rollup_at(partials, run_instant(d)).observe(
-            produced_obs, F.count(F.lit(1)).alias("n"))
-        upserted = rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced,
-                                         settings.METRIC_KEYS)
-        daily = files.stage_parquet(upserted.observe(table_obs, F.count(F.lit(1)).alias("n")),
+            partials, points = staged_partials(landed, f"{work}/partials/run={tag}", partials)
+        produced = files.stage_parquet(rollup_at(partials, run_instant(d)), f"{work}/produced/run={tag}")
+        daily = files.stage_parquet(rollup.upsert_replace(daily.select(*settings.METRIC_COLUMNS), produced, settings.METRIC_KEYS),
                                     f"{work}/daily/run={tag}")
-        documents, points, table_rows = documents + n_landed, points + new_points, int(table_obs.get["n"])
+        documents, table_rows = documents + n_landed, daily.count()
         runs.append(MonthlyRun(d, True, folder_problems, (
-            d, "applied", n_selected.get(d, 0), 0, n_landed, documents, points, int(produced_obs.get["n"]), table_rows)))
+            d, "applied", n_selected.get(d, 0), 0, n_landed, documents, points, produced.count(), table_rows)))
     return daily, runs
 
 
