@@ -7,6 +7,7 @@ batch folder per landing, so landing never rewrites earlier rows."""
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from datetime import date, datetime, time, timezone
 
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import settings
 from ledgerline.functions import metric_fields as mf
 from ledgerline.operators import flatten, landing, rollup
-from ledgerline.sources import files, tables
+from ledgerline.sources import files, storage, tables
 
 
 def _landing(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -189,20 +190,21 @@ def rollup_at(partials: DataFrame, run_ts: datetime) -> DataFrame:
     return rollup.finalize_partials(rollup.merge_partials(dated))
 
 
-def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, work: str
-                 ) -> tuple[DataFrame, list[MonthlyRun]]:
+def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, work: str,
+                 empty_folders: list[date] = ()) -> tuple[DataFrame, list[MonthlyRun]]:
     """Run the monthly job for every waiting folder in date order.
 
     Each run validates its folder before landing anything; a rejected folder
     fails its run, leaving both tables unchanged. Otherwise the folder lands
     and all raw history is rolled up with the run's instant and upserted.
-    A folder without a file to land still rolls history up on its date.
+    A folder without a file to land still rolls history up on its date; dates of
+    folders that hold no file at all come in ``empty_folders``.
     History enters as partial aggregates: a run flattens only the files it
     landed and merges them into the partials of earlier history."""
     spark = files_df.sparkSession
     selected = files.stage_parquet(selected_files(files_df), f"{work}/selected")
     _, bad, problems = folder_outcomes(selected)
-    dates = run_dates(files_df)
+    dates = sorted({*run_dates(files_df), *empty_folders})
     per_run = lambda df: {r["run_date"]: r["count"] for r in df.groupBy("run_date").count().collect()}
     n_selected, n_invalid = per_run(selected), per_run(problems)
     documents, table_rows = history.read(spark).count(), daily.count()
@@ -228,10 +230,10 @@ def monthly_runs(files_df: DataFrame, history: RawHistory, daily: DataFrame, wor
     return daily, runs
 
 
-def _run_all(spark: SparkSession, tables_dir: str, files_df: DataFrame) -> tuple[DataFrame, list[MonthlyRun]]:
+def _run_all(spark: SparkSession, tables_dir: str, files_df: DataFrame, empty_folders: list[date] = ()) -> tuple[DataFrame, list[MonthlyRun]]:
     history = open_raw_history(spark, tables.table_path(tables_dir, "raw_json_data"))
     daily = tables.read_table(spark, tables_dir, "transformed_metrics")
-    return monthly_runs(files_df, history, daily, tables.work_dir(spark, "monthly"))
+    return monthly_runs(files_df, history, daily, tables.work_dir(spark, "monthly"), empty_folders)
 
 
 def metric_monthly_run(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +253,9 @@ def run_landing_folder(spark: SparkSession, landing_dir: str, tables_dir: str) -
     Returns the daily table after the last run, the report of all runs, and the
     problems of the files that kept a folder from landing."""
     work = tables.work_dir(spark, "landing-files")
-    daily, runs = _run_all(spark, tables_dir, files.stage_parquet(files.scan_files(spark, landing_dir), work))
+    names = storage.list_folders(spark, f"{landing_dir.rstrip('/')}/inbox")
+    dates = [date.fromisoformat(n[4:]) for n in names if re.fullmatch(r"run=\d{4}-\d{2}-\d{2}", n)]
+    daily, runs = _run_all(spark, tables_dir, files.stage_parquet(files.scan_files(spark, landing_dir), work), dates)
     problems = spark.createDataFrame([], "file_path string, problem string")
     for r in runs:
         problems = problems.unionByName(r.problems)

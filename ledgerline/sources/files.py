@@ -3,12 +3,19 @@ whole-file document scans and append-only raw landing."""
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline import settings
-from ledgerline.sources import storage, tables
+from ledgerline.sources import storage
+
+LISTED_FILE = "file_path string, size long, changed long"
 
 
 def _mode(replace: bool) -> str:
@@ -42,35 +49,53 @@ def stage_json(df: DataFrame, path: str, schema: T.StructType = settings.POINT_S
 
 def scan_files(spark: SparkSession, root: str) -> DataFrame:
     """Every file below ``root`` as one text: ``file_path`` (relative to it), ``folder``,
-    ``file_name``, ``content`` and ``arrived_at``.
+    ``file_name``, ``content`` and ``arrived_at``. An empty file has empty content.
 
-    Spark's readers pass over names that start with '_' or '.'; such files are
-    read from copies under the work folder. An empty file has empty content."""
+    The listing passes through the Spark driver, the files don't. Spark's readers pass over
+    names that start with '_' or '.'; such files are read by :func:`read_listed`."""
     base, found = storage.list_files(spark, root)
-    listed, copies = [], tables.work_dir(spark, "visible")
-    for n, (path, size, changed) in enumerate(found):
-        hidden = any(part[0] in "_." for part in path.split("/"))
-        if hidden and size:
-            storage.copy_file(spark, f"{root.rstrip('/')}/{path}", f"{copies}/{n}")
-        folder, _, name = path.rpartition("/")
-        listed.append((path, folder, name, changed, f"copy/{n}" if hidden else path, size, hidden))
-    names = spark.createDataFrame(listed, "file_path string, folder string, file_name string, changed long, "
-                                          "read_as string, size long, hidden boolean")
-    texts = spark.createDataFrame([], "read_as string, content string")
-    if any(size and not hidden for *_, size, hidden in listed):
-        texts = texts.unionByName(_whole_texts(spark, root, base, ""))
-    if any(size and hidden for *_, size, hidden in listed):
-        texts = texts.unionByName(_whole_texts(spark, copies, storage.list_files(spark, copies)[0], "copy/"))
-    return names.join(texts, "read_as", "left").select(
-        "file_path", "folder", "file_name", F.coalesce("content", F.lit("")).alias("content"),
-        F.timestamp_millis("changed").alias("arrived_at"))
-
-
-def _whole_texts(spark: SparkSession, folder: str, base: str, prefix: str) -> DataFrame:
+    listed = spark.createDataFrame(found, LISTED_FILE).withColumn("hidden", F.col("file_path").rlike(r"(^|/)[_.]"))
+    texts = read_listed(listed.filter("hidden"), root).select("file_path", "content")
+    if any(size and not any(part[0] in "_." for part in path.split("/")) for path, size, _ in found):
+        texts = texts.unionByName(_whole_texts(spark, root, base))
+    return _described(listed.join(texts, "file_path", "left"))
+
+
+def named(listed: DataFrame) -> DataFrame:
+    """Add each file's ``folder`` and ``file_name``."""
+    return listed.withColumns({"folder": F.regexp_extract("file_path", "^(?:(.*)/)?[^/]*$", 1), "file_name": F.substring_index("file_path", "/", -1)})
+
+
+def _described(files: DataFrame) -> DataFrame:
+    return named(files).select("file_path", "folder", "file_name", F.coalesce("content", F.lit("")).alias("content"),
+                               F.timestamp_millis("changed").alias("arrived_at"))
+
+
+def read_listed(listed: DataFrame, root: str) -> DataFrame:
+    """Read the listed files (``LISTED_FILE``, paths relative to ``root``) whatever their names, each
+    by the task that holds its row. Columns as of :func:`scan_files`.
+
+    The tasks open the files through Arrow, which reaches shared folders and the common object stores."""
+    store, folder = storage.location(listed.sparkSession, root)
+    store = re.sub("^s3[an]:", "s3:", store)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        opened = None
+        for batch in batches:
+            opened = opened or FileSystem.from_uri(store)
+            for at, path in enumerate(batch.column("file_path").to_pylist()):
+                with opened[0].open_input_stream(f"{opened[1].rstrip('/')}{folder}/{path}") as file:
+                    content = file.read().decode("utf-8", "replace")
+                yield pa.RecordBatch.from_arrays([*batch.slice(at, 1).columns, pa.array([content])], names=[*batch.schema.names, "content"])
+
+    rows = listed.select("file_path", "size", "changed")
+    return _described(rows.repartition(listed.sparkSession.sparkContext.defaultParallelism).mapInArrow(run, f"{LISTED_FILE}, content string"))
+
+
+def _whole_texts(spark: SparkSession, folder: str, base: str) -> DataFrame:
     texts = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
     path = F.url_decode(F.replace(F.parse_url("_metadata.file_path", F.lit("PATH")), F.lit("+"), F.lit("%2B")))
-    return texts.select(F.concat(F.lit(prefix), F.substr(path, F.lit(len(base) + 2))).alias("read_as"),
-                        F.col("value").alias("content"))
+    return texts.select(F.substr(path, F.lit(len(base) + 2)).alias("file_path"), F.col("value").alias("content"))
 
 
 def scan_json_files(spark: SparkSession, directory: str) -> DataFrame:

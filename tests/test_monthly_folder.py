@@ -34,16 +34,18 @@ def test_folders_of_files(spark, tmp_path):
         path = tmp_path / "landing" / "inbox" / name
         path.parent.mkdir(parents=True, exist_ok=True)
         path.write_text(content)
+    (tmp_path / "landing" / "inbox" / "run=2025-08-15").mkdir()  # holds no file at all
     assert main(["--landing", str(tmp_path / "landing"), str(tmp_path / "tables"), str(tmp_path / "out")]) == 0
     daily, report, problems = (spark.read.parquet(str(tmp_path / "out" / name)) for name in ("daily", "report", "problems"))
     day = dt.date(2025, 6, 10)
     assert {(r.id, r.runtime_date): r.load_time for r in daily.collect()} == {
         ("m", day): 9.0, ("hidden", day): 1.0, ("dot", day): 1.0, ("large", day): 1.0,
-        ("gap", dt.date(2025, 7, 1)): 0.0, ("gap", dt.date(2025, 8, 1)): 0.0}
+        ("gap", dt.date(2025, 7, 1)): 0.0, ("gap", dt.date(2025, 8, 1)): 0.0, ("gap", dt.date(2025, 8, 15)): 0.0}
     assert [tuple(r) for r in report.orderBy("run_date").collect()] == [
         (dt.date(2025, 7, 1), "applied", 3, 0, 3, 4, 4, 4, 5),
         (dt.date(2025, 8, 1), "applied", 0, 0, 0, 4, 4, 4, 6),
-        (dt.date(2025, 9, 1), "rejected", 2, 1, 0, 0, 0, 0, 6)]
+        (dt.date(2025, 8, 15), "applied", 0, 0, 0, 4, 4, 4, 7),
+        (dt.date(2025, 9, 1), "rejected", 2, 1, 0, 0, 0, 0, 7)]
     assert [tuple(r) for r in problems.collect()] == [("inbox/run=2025-09-01/zero.json", "empty")]
 
 

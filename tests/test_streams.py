@@ -8,7 +8,7 @@ from ledgerline import settings
 from ledgerline.operators import flatten, rollup
 from ledgerline.plans import shipments
 from ledgerline.streaming.rollup_stream import LANDING_FILE_SCHEMA, landed_rows, quarantine, \
-    stream_daily_rollup
+    stream_daily_rollup, stream_landing_folder
 from ledgerline.streaming.snapshot_stream import MARKER_SCHEMA, stream_snapshot_sync
 from tests.support import SHIPMENT_DDL, SYNCED_DDL, rows, utc, wall
 from tests.test_sync import RUNS, T
@@ -72,3 +72,26 @@ def test_rollup_stream_lands_each_file_once(spark, scratch):
     assert rows(out) == rows(expected)
     got = {(r["id"], r["runtime_date"]): r["load_time"] for r in out.collect()}
     assert got[("m", dt.date(2025, 6, 1))] == 2.0
+
+
+def test_folder_stream_lands_real_files_once(spark, scratch, tmp_path):
+    root, run_ts = scratch("folder-stream"), utc(2025, 12, 1)
+    base = spark.createDataFrame([(7, "old.json", _doc("m", "2025-06-01T01:00:00Z", 60000), dt.datetime(2025, 6, 1))], settings.RAW_DOCUMENT_SCHEMA)
+    base.write.parquet(f"{root}/raw")
+    daily = spark.createDataFrame([("z", dt.date(2025, 1, 1), 1.0, "[]")], settings.DAILY_SCHEMA)
+    daily.write.parquet(f"{root}/daily")
+    good = _doc("m", "2025-06-01T02:00:00Z", 180000)
+    waves = [{}, {"run=2025-08-01/_new 50%é+[1].JSON": good, "run=2025-08-01/zero.json": "", "run=2025-08-01/archive/c.json": good, "run=2025-08-01/n.txt": good},
+             {}, {"run=2025-07-01/.late.json": good, "run=2025-08-01/bad.json": '{"a": 1} junk', "run=2025-07-01/b.json": _doc("k", "2025-06-01T02:00:00Z", True)}]
+    for wave in waves:
+        for name, content in wave.items():
+            path = tmp_path / "inbox" / name
+            path.parent.mkdir(parents=True, exist_ok=True)
+            path.write_text(content)
+        out = stream_landing_folder(spark, str(tmp_path), f"{root}/raw", f"{root}/daily", f"{root}/out", f"{root}/checkpoint", run_ts)
+    landed = landed_rows(spark, f"{root}/out").orderBy("id").collect()
+    assert [r.file_name for r in landed] == ["_new 50%é+[1].JSON", ".late.json", "b.json"] and landed[0].id > 7
+    assert {r.file_name: r.problem for r in quarantine(spark, f"{root}/out").collect()} == {"zero.json": "empty", "bad.json": "not_json"}
+    everything = base.unionByName(spark.createDataFrame(landed, settings.RAW_DOCUMENT_SCHEMA))
+    expected = rollup.upsert_replace(daily, rollup.daily_means(flatten.flatten_metrics(everything, run_ts)), settings.METRIC_KEYS)
+    assert rows(out) == rows(expected) and out.filter("id = 'm'").first().load_time == (1 + 3 + 3) / 3
