@@ -18,7 +18,6 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,6 +26,7 @@ from ledgerline import settings
 from ledgerline.functions.cleanse import cleanse_columns
 from ledgerline.functions.metric_fields import utc_wall_time
 from ledgerline.operators.merge import utc_wall_literal
+from ledgerline.sources import files, tables
 
 RULES = [("duplicate_key", "id"), ("not_null", "id"), ("not_null", "customer_id"),
          ("max_length", "last_status"), ("max_length", "pos_origin"),
@@ -53,7 +53,7 @@ def distinct_snapshot_rows(snapshots: DataFrame) -> DataFrame:
     One shuffle by ``id`` serves the dedupe, the per-key rule checks, the
     per-key windows and the join with the table."""
     return (snapshots.select("run_id", *settings.SHIPMENT_COLUMNS)
-            .repartition("id").dropDuplicates())
+            .repartition(files.shuffle_partitions(snapshots.sparkSession), "id").dropDuplicates())
 
 
 def snapshot_rule_counts(rows: DataFrame,
@@ -153,12 +153,6 @@ class SyncHistory:
     presence: DataFrame  # applied, cleansed snapshot rows with their neighbours
     joined: DataFrame    # presence full-outer-joined with the starting table
     plan: RunPlan
-    kept: DataFrame | None = None   # persisted snapshot rows, if any
-
-    def release(self) -> None:
-        """Drop the persisted snapshot rows; later reads recompute them."""
-        if self.kept is not None:
-            self.kept.unpersist()
 
     def final_table(self) -> DataFrame:
         """The table after all runs, one row per key ever seen."""
@@ -240,20 +234,18 @@ def sync_history(target: DataFrame, snapshots: DataFrame, runs: DataFrame,
                  keep: bool = True) -> SyncHistory:
     """Validate every run, then derive the history of all applied runs.
 
-    The snapshots are read and shuffled by id once. With ``keep`` (the
-    default) the deduplicated, hash-partitioned rows are persisted (memory,
-    spilling to disk) so that the rule checks, which must finish before any
-    run is applied, and the history both reuse that one shuffle; a lost
-    block is recomputed from the scan. Call ``release()`` once the results
-    are written."""
+    The snapshots are read and shuffled by id once. With ``keep`` (the default) the
+    deduplicated rows are written to the shared work folder, in buckets of ids: the rule
+    checks, which must finish before any run is applied, and the history both start from
+    there without another shuffle, also after executors were lost."""
     spark = target.sparkSession
     rows = distinct_snapshot_rows(snapshots)
     if keep:
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        rows = files.stage_by_key(rows, tables.work_dir(spark, "snapshots"), "id")
     plan = plan_runs(runs, snapshot_rule_counts(rows, rules, max_lengths))
     p = presence(rows, plan, spark, rules)
     joined = p.join(_target_side(target), "id", "full_outer")
-    return SyncHistory(plan.frame(spark), p, joined, plan, rows if keep else None)
+    return SyncHistory(plan.frame(spark), p, joined, plan)
 
 
 def status_counts_by_run(history: SyncHistory, target: DataFrame) -> DataFrame:

@@ -11,7 +11,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +64,7 @@ class SyncRunResult:
     violations: DataFrame            # (rule, column, violations) of the snapshot
     counts: dict = field(default_factory=dict)   # inserted, updated, revived, soft_deleted
     location: str | None = None
+    snapshot_rows: int = 0           # distinct rows as extracted
 
 
 def validate_snapshot(snapshot: DataFrame,
@@ -88,32 +88,27 @@ def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir:
     Validation runs before any write; an empty or rejected snapshot leaves
     the table untouched. The new table goes to ``out_dir``, never over its
     input (an existing ``out_dir`` is an error unless ``replace``); change
-    counts are observed while it is written. The snapshot is shuffled by id
-    once and kept, so the rule checks and the merge join share that shuffle."""
-    rows = snapshot.select(*settings.SHIPMENT_COLUMNS).repartition("id").dropDuplicates() \
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cleansed = cleanse_columns(rows, rules)
-        violations = quality.check_contract(cleansed, settings.SHIPMENT_KEYS,
-                                            not_null=["id", "customer_id"], max_lengths=max_lengths)
-        if rows.isEmpty():
-            return SyncRunResult(target, "empty", violations)
-        if violations.filter(F.col("violations") > 0).limit(1).count():
-            return SyncRunResult(target, "rejected", violations)
-        if tables.reads_from(target, out_dir):
-            raise ValueError("the synced table must be written to a new location")
-        obs = Observation("sync")
-        c = F.col("_change")
-        merged = merge.merge_snapshot(target, cleansed, run_ts, soft_delete=soft_delete,
-                                      touch=touch).observe(
-            obs, F.count_if(c == "insert").alias("inserted"),
-            F.count_if(c.isin("update", "revive")).alias("updated"),
-            F.count_if(c == "revive").alias("revived"),
-            F.count_if(c == "delete").alias("soft_deleted"))
-        table = files.stage_parquet(merged.select(*settings.SYNCED_COLUMNS), out_dir, replace)
-        return SyncRunResult(table, "applied", violations, dict(obs.get), out_dir)
-    finally:
-        rows.unpersist()
+    counts are observed while it is written. The snapshot is shuffled by id once and
+    written in buckets, so the rule checks and the merge join need no shuffle of it."""
+    spark = target.sparkSession
+    rows = snapshot.select(*settings.SHIPMENT_COLUMNS).repartition(files.shuffle_partitions(spark), "id").dropDuplicates()
+    rows = files.stage_by_key(rows, tables.work_dir(spark, "snapshot"), "id")
+    cleansed = cleanse_columns(rows, rules)
+    violations = quality.check_contract(cleansed, settings.SHIPMENT_KEYS, not_null=["id", "customer_id"], max_lengths=max_lengths)
+    n = rows.count()
+    if not n:
+        return SyncRunResult(target, "empty", violations)
+    if violations.filter(F.col("violations") > 0).limit(1).count():
+        return SyncRunResult(target, "rejected", violations, snapshot_rows=n)
+    if tables.reads_from(target, out_dir):
+        raise ValueError("the synced table must be written to a new location")
+    obs = Observation("sync")
+    c = F.col("_change")
+    merged = merge.merge_snapshot(target, cleansed, run_ts, soft_delete=soft_delete, touch=touch).observe(
+        obs, F.count_if(c == "insert").alias("inserted"), F.count_if(c.isin("update", "revive")).alias("updated"),
+        F.count_if(c == "revive").alias("revived"), F.count_if(c == "delete").alias("soft_deleted"))
+    table = files.stage_parquet(merged.select(*settings.SYNCED_COLUMNS), out_dir, replace)
+    return SyncRunResult(table, "applied", violations, dict(obs.get), out_dir, n)
 
 
 def _one_run(spark: SparkSession, tables_dir: str, run_id: int | None, touch: str = "always"
@@ -186,17 +181,31 @@ def shipment_sync_reconcile(spark: SparkSession, tables_dir: str,
 
 def shipment_source_extract(spark: SparkSession, tables_dir: str, run_id: int | None = None,
                             stage_dir: str | None = None) -> DataFrame:
-    """One run's whole source extract with its ``snapshot_ts``, staged for the sync.
-
-    The stage replaces the previous one; an empty extract writes no stage."""
+    """One run's whole source extract with its ``snapshot_ts``, staged for the sync."""
     runs = _runs(spark, tables_dir)
     rid = _pick_run(runs, run_id)
-    extract = merge.stamp_snapshot(snapshot_of(_snapshots(spark, tables_dir), rid),
-                                   run_instant(runs, rid))
-    if extract.isEmpty():
-        return extract
-    stage = stage_dir or tables.work_dir(spark, "extract")
-    return files.stage_parquet(extract, f"{stage}/current", replace=True)
+    extract = merge.stamp_snapshot(snapshot_of(_snapshots(spark, tables_dir), rid), run_instant(runs, rid))
+    return stage_extract(extract, rid, stage_dir or tables.work_dir(spark, "extract"))
+
+
+def stage_extract(extract: DataFrame, run_id: int, stage_dir: str) -> DataFrame:
+    """Write a run's extract to ``stage_dir/run=<id>`` and the number of its rows to ``stage_dir/rows/run=<id>``.
+
+    A repeated run replaces its own stage. An empty extract writes none, so that its sync
+    finds nothing, whatever earlier runs have left (see :func:`staged_extract`)."""
+    spark = extract.sparkSession
+    rows = 0
+    if not extract.isEmpty():
+        extract = files.stage_parquet(extract, f"{stage_dir}/run={run_id}", replace=True)
+        rows = extract.count()
+    files.stage_parquet(spark.createDataFrame([(run_id, rows)], "run_id int, rows long"), f"{stage_dir}/rows/run={run_id}", replace=True)
+    return extract
+
+
+def staged_extract(spark: SparkSession, stage_dir: str, run_id: int) -> DataFrame | None:
+    """The extract that a run has staged, or None if its source was empty."""
+    rows = spark.read.schema("run_id int, rows long").parquet(f"{stage_dir}/rows/run={run_id}").first()["rows"]
+    return spark.read.parquet(f"{stage_dir}/run={run_id}") if rows else None
 
 
 # --------------------------------------------------------------------------- extracts
@@ -273,18 +282,15 @@ def history_of(spark: SparkSession, tables_dir: str) -> tuple[hist.SyncHistory,
     return hist.sync_history(target, _snapshots(spark, tables_dir), _runs(spark, tables_dir)), target
 
 
-def _written(spark: SparkSession, h: hist.SyncHistory, df: DataFrame, name: str) -> DataFrame:
-    """Write a report built on the run history, release the history's
-    persisted rows, and return the written report."""
-    out = files.stage_parquet(df, tables.work_dir(spark, name))
-    h.release()
-    return out
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write a report built on the run history and return the written report."""
+    return files.stage_parquet(df, tables.work_dir(spark, name))
 
 
 def replayed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The table after every run applied in order, written to a new location."""
     h, _ = history_of(spark, tables_dir)
-    return _written(spark, h, h.final_table(), "replay")
+    return _written(spark, h.final_table(), "replay")
 
 
 def replay_by_fold(target: DataFrame, snapshots: DataFrame, runs: DataFrame, out_dir: str
@@ -322,7 +328,7 @@ def shipment_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     report = h.runs.join(counts, "run_id", "left") \
         .select("run_id", "outcome", F.col("snapshot_rows").cast("long"),
                 z("inserted"), z("updated"), z("revived"), z("soft_deleted"))
-    return _written(spark, h, report, "sync-counts")
+    return _written(spark, report, "sync-counts")
 
 
 def shipment_extract_stage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -338,7 +344,7 @@ def shipment_change_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
     h, _ = history_of(spark, tables_dir)
     feed = h.events().filter(F.col("data_changed")).select(
         "run_id", "id", "change_type", "last_status", "changed_at")
-    return _written(spark, h, feed, "change-feed")
+    return _written(spark, feed, "change-feed")
 
 
 def shipment_revivals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -347,13 +353,13 @@ def shipment_revivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     revived = h.events().filter(F.col("change_type") == "revive").select(
         "run_id", "id", F.col("cleared_deleted_at").alias("deleted_at"),
         F.col("changed_at").alias("revived_at"))
-    return _written(spark, h, revived, "revivals")
+    return _written(spark, revived, "revivals")
 
 
 def shipment_status_by_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live shipments per status after each hourly run."""
     h, target = history_of(spark, tables_dir)
-    return _written(spark, h, hist.status_counts_by_run(h, target), "status-by-run")
+    return _written(spark, hist.status_counts_by_run(h, target), "status-by-run")
 
 
 def shipment_status_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -362,7 +368,7 @@ def shipment_status_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = h.presence.groupBy("id", "last_status").agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.min("run_id").cast("int").alias("first_run"), F.max("run_id").cast("int").alias("last_run"))
-    return _written(spark, h, hours, "status-hours")
+    return _written(spark, hours, "status-hours")
 
 
 def shipment_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -373,13 +379,13 @@ def shipment_status_transitions(spark: SparkSession, tables_dir: str) -> DataFra
     moves = moved.groupBy("run_id", F.col("prev_data.last_status").alias("from_status"),
                           F.col("last_status").alias("to_status")) \
         .agg(F.count(F.lit(1)).alias("shipments"))
-    return _written(spark, h, moves, "status-transitions")
+    return _written(spark, moves, "status-transitions")
 
 
 def shipment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Validity intervals of every shipment's cleansed state."""
     h, _ = history_of(spark, tables_dir)
-    return _written(spark, h, hist.version_history(h), "version-history")
+    return _written(spark, hist.version_history(h), "version-history")
 
 
 def shipment_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -439,7 +445,7 @@ def shipment_delivery_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
         .withColumn("created_at", F.when(known, F.col("t_created")).otherwise(F.col("first_changed_at")))
     routes = rollup.exact_median(timed.withColumn("hours", _hours_between("created_at", "changed_at")),
                                  ["pos_origin", "pos_destination"], "hours")
-    return _written(spark, h, routes.select("pos_origin", "pos_destination", F.col("n").alias("deliveries"),
+    return _written(spark, routes.select("pos_origin", "pos_destination", F.col("n").alias("deliveries"),
                                             F.col("median").alias("median_hours"), F.col("largest").alias("longest_hours")),
                     "delivery-hours")
 
@@ -465,5 +471,5 @@ def shipment_delivery_forecast(spark: SparkSession, tables_dir: str, after_run:
     share = 0.5 if whole is None else whole
     open_ = merge.live_rows(h.final_table()).filter(~F.col("last_status").eqNullSafe("DELIVERED"))
     chance = (F.col("delivered") + share * prior_rows) / (F.col("n") + prior_rows)
-    return _written(spark, h, open_.join(rates, "last_status", "left").select(
+    return _written(spark, open_.join(rates, "last_status", "left").select(
         "id", F.coalesce(chance, F.lit(share)).alias("p_delivered")), "delivery-forecast")

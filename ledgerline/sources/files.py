@@ -4,6 +4,7 @@ whole-file document scans and append-only raw landing."""
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -33,6 +34,23 @@ def stage_parquet(df: DataFrame, path: str, replace: bool = False) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def stage_by_key(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Stage rows that are needed several times, in one bucket of ``key`` for each of their
+    partitions, and read them back. Joins, groups and windows by ``key`` then need no shuffle.
+
+    ``df`` must come from ``repartition(n, key)``, with n the session's number of shuffle
+    partitions. Spark knows buckets only by a table's name, so one exists while it is read in."""
+    spark, name = df.sparkSession, f"staged_{uuid.uuid4().hex}"
+    df.write.option("path", path).bucketBy(shuffle_partitions(spark), key).saveAsTable(name)
+    staged = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the name only: the files lie under a path of their own
+    return staged
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def stage_json(df: DataFrame, path: str, schema: T.StructType = settings.POINT_SCHEMA,
                replace: bool = False) -> DataFrame:
     """Hand records over as JSON lines and read them back under a fixed schema.

@@ -130,7 +130,7 @@ def test_values_read_as_numbers(spark):
     raw = spark.createDataFrame([(1, _doc([_series("v", [DAY] * len(vals), vals)]))],
                                 "id bigint, json_content string")
     got = [r["load_time"] for r in flatten.flatten_metrics(raw, RUN).collect()]
-    assert got[:9] == [1.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 0.0, -1.0]
+    assert got[:9] == [1.0, 1.0, 1.0, 0.0, 0.0, 0.0, 0.0, 1 / 1000 / 60, -1.0]  # true counts as 1
     assert got[9] != got[9]
 
 

@@ -33,7 +33,6 @@ def test_sync_history_ignores_partitioning(spark, tables_dir):
         def build():
             h = history.sync_history(target.repartition(split), snaps.repartition(split), runs)
             out = rows(h.final_table()), rows(h.events())
-            h.release()
             return out
         results.append(_with_partitions(spark, n, build))
     assert results[0] == results[1]

@@ -17,7 +17,6 @@ def test_shipment_plans_stay_in_the_jvm(spark, tables_dir):
         plan = _plan(df)
         assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
         assert "NestedLoopJoin" not in plan and "CartesianProduct" not in plan
-    h.release()
 
 
 def test_run_filter_is_pushed_to_the_scan(spark, tables_dir):
@@ -36,11 +35,10 @@ def test_history_shuffles_snapshots_once(spark, tables_dir):
     kept = history.sync_history(target, shipments._snapshots(spark, tables_dir),
                                 shipments._runs(spark, tables_dir))
     plan = _plan(kept.final_table())
-    # the persisted rows keep their partitioning: only the table is shuffled
+    # the written rows lie in buckets of ids: only the table is shuffled
     added = [ln for ln in plan.splitlines()
              if "Exchange hashpartitioning(id" in ln and "ENSURE_REQUIREMENTS" in ln]
-    assert "InMemoryTableScan" in plan and len(added) == 1
-    kept.release()
+    assert "SelectedBucketsCount" in plan and len(added) == 1
 
 
 def test_metric_reports_prune_the_message_helper(spark, tables_dir):

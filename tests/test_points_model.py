@@ -34,9 +34,7 @@ def _instant(text):
 
 
 def _minutes(v):
-    if isinstance(v, bool) or v is None:
-        x = 0.0
-    elif isinstance(v, (int, float)):
+    if isinstance(v, (bool, int, float)):
         x = float(v)
     elif isinstance(v, str) and NUMBER.match(v):
         x = float(v)

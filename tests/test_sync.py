@@ -186,4 +186,3 @@ def test_no_snapshot_rows_leave_the_table(spark):
     assert {r["outcome"] for r in h.plan.rows} == {"empty"}
     assert rows(h.final_table()) == rows(target)
     assert h.events().count() == 0
-    h.release()
