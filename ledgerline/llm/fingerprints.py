@@ -2,9 +2,10 @@
 
 The hashes of all prefixes of a text, kept as one modular array, give the hash of
 any span by a subtraction, and the longest common extension of two places by binary
-search. A fingerprint holds the hash of the whole text and those of its beginnings
-and endings at fixed, geometrically growing lengths; two fingerprints tell how much
-two texts have in common at both ends."""
+search. A fingerprint holds the hash of the whole text, those of its beginnings and
+endings at fixed, geometrically growing lengths, and a sample of the hashes of its pieces.
+Pieces are cut where the text itself says so, so shared text gives the same ones wherever
+it lies. Two fingerprints tell how much two texts have in common."""
 
 from __future__ import annotations
 
@@ -22,6 +23,10 @@ from ledgerline.sources import tables
 MODULUS = 2**31 - 1
 BASES = (1_103_515_245, 742_938_285)
 LENGTHS = sorted({int(2**(k / 4)) for k in range(116)})  # of the beginnings and endings in a fingerprint
+WINDOW = 8  # characters whose hash decides whether a piece begins with them
+PIECE = 32  # characters of a piece on average
+LEAST_PIECE = 16  # shorter pieces are too common to count
+SAMPLED = 96  # pieces in a fingerprint; of a text with more, those with the smallest hashes
 EDITED_PART = 3  # the last third of a text is replaced
 
 
@@ -64,28 +69,53 @@ class PrefixHashes:
         return bisect_left(range(1, longest + 1), True, key=lambda k: bool(
             self.span(start, start + k) != other.span(other_start, other_start + k)))
 
+    def pieces(self) -> np.ndarray:
+        """Short hashes of the text's different pieces of LEAST_PIECE characters or more, in order."""
+        starts = np.arange(max(self.size - WINDOW + 1, 0))
+        sums, inverse = self.sums[0], POWERS[0].upto(self.size + 1)[1]
+        cut = (sums[starts + WINDOW] - sums[starts]) % np.uint64(MODULUS) * inverse[starts] % np.uint64(MODULUS) % np.uint64(PIECE) == 0
+        limits = np.concatenate(([0], starts[cut], [self.size]))
+        long = np.flatnonzero(np.diff(limits) >= LEAST_PIECE)
+        return np.unique(self.span(limits[long], limits[long + 1]) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32))
+
     def fingerprint(self) -> str:
-        """Length, hash of the whole, and short hashes of beginnings and endings, in hexadecimal."""
+        """Length, hash of the whole, short hashes of beginnings and endings, the number of pieces
+        and the sample of their hashes, in hexadecimal."""
         ends = np.array(LENGTHS[:bisect_left(LENGTHS, self.size)], np.int64)
         short = np.uint64(2**32 - 1)
         begin, finish = self.span(np.zeros_like(ends), ends) & short, self.span(self.size - ends, np.full_like(ends, self.size)) & short
         whole = int(self.span(0, self.size)) if self.size else 0
-        return f"{self.size:x}:{whole:016x}:{begin.astype('>u4').tobytes().hex()}:{finish.astype('>u4').tobytes().hex()}"
+        pieces = self.pieces()
+        return ":".join([f"{self.size:x}", f"{whole:016x}", *(x.astype(">u4").tobytes().hex() for x in (begin, finish)),
+                         f"{len(pieces):x}", pieces[:SAMPLED].astype(">u4").tobytes().hex()])
 
 
 def likeness(a: str, b: str) -> float:
-    """Part of the longer text that the two have in common at their beginnings and ends, from
-    their fingerprints: 1 for equal texts; below the true part by up to a sixth otherwise."""
+    """Part of the longer text that the two have in common, from their fingerprints: 1 for equal
+    texts. It is the larger of two estimates: what they share at both ends, below the truth by up
+    to a sixth, and the share of common pieces, within a tenth or so for texts of many pieces."""
     if a == b:
         return 1.0
-    (size_a, _, *ends_a), (size_b, _, *ends_b) = a.split(":"), b.split(":")
+    (size_a, _, *ends_a, count_a, pieces_a), (size_b, _, *ends_b, count_b, pieces_b) = a.split(":"), b.split(":")
     shared = 0
     for own, other in zip(ends_a, ends_b):
         count = min(len(own), len(other)) // 8
         known = bisect_left(range(1, count + 1), True, key=lambda k: own[8 * k - 8:8 * k] != other[8 * k - 8:8 * k])
         shared += LENGTHS[known - 1] if known else 0
     longest = max(int(size_a, 16), int(size_b, 16))
-    return min(shared, longest - 1) / longest
+    return min(max(shared, longest * _common_pieces(int(count_a, 16), pieces_a, int(count_b, 16), pieces_b)), longest - 1) / longest
+
+
+def _common_pieces(count_a: int, pieces_a: str, count_b: int, pieces_b: str) -> float:
+    """Common pieces as a part of those of the text that has more, from both samples."""
+    a, b = ({own[k:k + 8] for k in range(0, len(own), 8)} for own in (pieces_a, pieces_b))
+    if not a or not b:
+        return 0.0
+    # Up to the smaller of the samples' limits, both are complete.
+    limit = min(max(own) if count > SAMPLED else "g" for own, count in ((a, count_a), (b, count_b)))
+    either, both = sum(x <= limit for x in a | b), sum(x <= limit for x in a & b)
+    overlap = both / max(either, 1)
+    return overlap * (count_a + count_b) / (1 + overlap) / max(count_a, count_b)
 
 
 def _with_next(docs: DataFrame) -> DataFrame:
@@ -111,35 +141,39 @@ def _with_next(docs: DataFrame) -> DataFrame:
 
 def fingerprint_edits(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, length, the edited text, the fingerprints of both, and the
-    likeness of the text to its edit (``near_edited``) and to the next document (``near_next``).
+    likeness of the text to its edit (``near_edited``) and to the next document (``near_next``),
+    and ``same_start``, the exact number of characters up to where text and edit first differ.
 
     The edit puts the beginning of the next document, by falling id, in place of the text's last
     third. Null texts count as empty. Documents without an id come last; rows that repeat an id
     are ordered by text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = None  # the row before this one: id, part, text, fingerprint
+        waiting = None  # the row before this one: id, part, text, fingerprint, hashes
         for batch, texts in text_slices(batches, "text"):
             out = []
             for own_id, part, extra, own in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "part", "extra")), texts):
-                mark = PrefixHashes(own).fingerprint()
+                hashes = PrefixHashes(own)
+                mark = hashes.fingerprint()
                 if waiting and waiting[1] == part:
-                    last_id, _, last, last_mark = waiting
+                    last_id, _, last, last_mark, last_hashes = waiting
                     cut = len(last) // EDITED_PART
                     edited = last[:len(last) - cut] + own[:cut]
-                    edited_mark = PrefixHashes(edited).fingerprint()
-                    out.append((last_id, len(last), edited, last_mark, edited_mark, likeness(last_mark, edited_mark), likeness(last_mark, mark)))
-                waiting = None if extra else (own_id, part, own, mark)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 7, types)], names=names)
-
-    names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
+                    edited_hashes = PrefixHashes(edited)
+                    edited_mark = edited_hashes.fingerprint()
+                    out.append((last_id, len(last), edited, last_mark, edited_mark, likeness(last_mark, edited_mark), likeness(last_mark, mark),
+                                last_hashes.common_extension(0, edited_hashes, 0)))
+                waiting = None if extra else (own_id, part, own, mark, hashes)
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*out) if out else [[]] * 8, types)], names=names)
+
+    names = ["doc_id", "n_chars", "edited", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "same_start"]
+    types = [pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64(), pa.int64()]
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     return _with_next(rows).mapInArrow(run, "doc_id long, n_chars long, edited string, fingerprint string, "
-                                            "edited_fingerprint string, near_edited double, near_next double")
+                                            "edited_fingerprint string, near_edited double, near_next double, same_start long")
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of its edit, with their likeness."""
     found = fingerprint_edits(tables.read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_chars", hex_sha256(F.col("edited")).alias("edited_sha256"),
-                        "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+                        "fingerprint", "edited_fingerprint", "near_edited", "near_next", "same_start")

@@ -2,16 +2,18 @@
 
 Three patterns find assigned secrets, access keys and long hexadecimal strings.
 Beyond them, every long token that mixes letters and digits takes a battery of
-randomness tests for the encoding its characters suggest. A corpus-wide count
-then sets, for each length, how well a token must do: long words of letters alone
-take the same tests, and the share of them that passes bounds the false finds."""
+randomness tests for the encoding its characters suggest. How well it must do depends
+on its length: generated keys and generated ordinary names take the same tests, and the
+share of names among those that pass bounds the false finds. So what a text counts as
+never depends on the texts around it."""
 
 from __future__ import annotations
 
+import random
 import re
 from bisect import bisect_left
-from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Sequence
+from functools import cache
 from itertools import accumulate
 from math import erfc, sqrt
 
@@ -29,9 +31,11 @@ ACCESS = re.compile("AKIA[A-Z0-9]+")
 HEX = re.compile("[0-9a-f]{24,}")
 TOKEN = re.compile("[A-Za-z0-9+/_=-]{16,}")
 ASSIGNED_CHARS, ACCESS_CHARS = 6, 20
-LENGTHS = (16, 20, 24, 32, 48)  # where a new class of token lengths begins
-LEVELS = (0.0, 0.001, 0.003, 0.01, 0.03, 0.1, 0.2, 0.4)  # cut-offs a length class can get
-FALSE_SHARE = 0.05
+LENGTHS = (16, 20, 24, 28, 32, 40, 48)  # where a new class of token lengths begins
+LEVELS = (0.0, 0.001, 0.003, 0.01, 0.02, 0.03, 0.05, 0.07, 0.1, 0.15, 0.2, 0.3, 0.4)  # cut-offs a length class can get
+FALSE_SHARE = 0.02
+GENERATED = 1_000  # keys, and as many names, of each length class
+DIGITS, LOWER, UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -54,7 +58,7 @@ def randomness(token: str) -> float:
     if n < 8:
         return 0.0
     chars = set(token)
-    digits, lower, upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digits, lower, upper = DIGITS, LOWER, UPPER
     alphabet = next((a for a in (digits + lower[:6], digits + upper[:6], "234567" + upper, digits + lower, digits + upper,
                                  digits + lower + upper) if chars <= set(a)), digits + lower + upper + "+/" if not chars & set("-_") else digits + lower + upper + "-_")
     if not chars <= set(alphabet):
@@ -89,41 +93,42 @@ def _mixed(token: str) -> bool:
     return any(c.isdigit() for c in token) and any(c.isalpha() for c in token)
 
 
-def count_tests(docs: DataFrame, text: str = "text") -> Counter:
-    """Over all texts: tokens by (length class, level reached, whether they are words of letters alone)."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts: Counter = Counter()
-        for batch in batches:
-            for found in batch.iloc[:, 0]:
-                for token in TOKEN.findall(found or ""):
-                    if token.isalpha() or _mixed(token):
-                        level = int(np.searchsorted(LEVELS, randomness(token), "right")) - 1
-                        counts[_length_class(token), level, token.isalpha()] += 1
-        yield pd.DataFrame([(*k, n) for k, n in counts.items()], columns=["length", "level", "word", "n"])
-
-    rows = (docs.select(text).mapInPandas(run, "length int, level int, word boolean, n long")
-            .groupBy("length", "level", "word").agg(F.sum("n").alias("n")).collect())
-    return Counter({(r["length"], r["level"], r["word"]): r["n"] for r in rows})
-
-
-def cut_offs(counts: Counter, false_share: float = FALSE_SHARE) -> list[float]:
-    """For each length class, the lowest level at which false finds stay within their share;
-    2 (no token passes) where none does.
-
-    The words counted for a class are those of its length or shorter, which do no worse."""
-    out = []
-    for length in range(len(LENGTHS)):
-        tokens = [sum(n for (a, v, word), n in counts.items() if a == length and v >= level and not word)
-                  for level in range(len(LEVELS))]
-        words = [sum(n for (a, v, word), n in counts.items() if a <= length and v >= level and word)
-                 for level in range(len(LEVELS))]
-        passing = (LEVELS[k] for k in range(1, len(LEVELS))
-                   if tokens[k] and (words[k] + 1) / (words[0] + 1) * tokens[0] <= false_share * tokens[k])
-        out.append(next(passing, 2.0))
-    return out
-
-
-def find_secrets(text: str | None, cuts: list[float]) -> list[tuple[str, int, int]]:
+def _ordinary_name(draw: random.Random, length: int) -> str:
+    """A name as people make them, of words that can be spoken, numbers and marks between them."""
+    mark, style = draw.choice(("-", "_", "/", "")), draw.choice((str.lower, str.title, str.upper, str.lower))
+    parts: list[str] = []
+    while sum(map(len, parts)) + len(mark) * len(parts) < length or not _mixed(mark.join(parts)[:length]):
+        if draw.random() < 0.35:
+            parts.append(str(draw.choice((draw.randrange(10), draw.randrange(100), draw.randrange(1990, 2040), draw.randrange(10_000)))))
+        else:
+            parts.append(style("".join(draw.choice("bcdfghklmnprstvw") + draw.choice("aeiou") + draw.choice(("", "", "n", "r", "s", "t"))
+                                       for _ in range(draw.randrange(1, 5)))))
+        if sum(map(len, parts)) > 3 * length:  # no number came early enough
+            parts.clear()
+    return mark.join(parts)[:length]
+
+
+def _random_key(draw: random.Random, length: int) -> str:
+    alphabet = draw.choice((DIGITS + LOWER, DIGITS + LOWER + UPPER, DIGITS + LOWER + UPPER + "+/", DIGITS + UPPER, DIGITS + LOWER[:6]))
+    while not _mixed(key := "".join(draw.choices(alphabet, k=length))):
+        pass
+    return key
+
+
+@cache
+def cut_offs(false_share: float = FALSE_SHARE) -> tuple[float, ...]:
+    """For each length class, the lowest level at which names are at most ``false_share`` of what
+    passes, with as many keys as names; the best level where none is good enough."""
+    draw, out = random.Random(0), []
+    for shortest in LENGTHS:
+        names, keys = ([randomness(make(draw, shortest)) for _ in range(GENERATED)] for make in (_ordinary_name, _random_key))
+        passing = lambda level: (sum(p >= level for p in names), sum(p >= level for p in keys))
+        shares = {level: false / max(1, false + true) for level in LEVELS[1:] for false, true in [passing(level)]}
+        out.append(next((level for level, share in shares.items() if share <= false_share), min(shares, key=shares.get)))
+    return tuple(out)
+
+
+def find_secrets(text: str | None, cuts: Sequence[float]) -> list[tuple[str, int, int]]:
     """Spans (kind, start, end) in code points, by start and then by kind. Spans of the
     patterns may overlap; a random-looking token is left out where a pattern has found it."""
     text = text or ""
@@ -144,7 +149,7 @@ def find_secrets(text: str | None, cuts: list[float]) -> list[tuple[str, int, in
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def span_finder(cuts: list[float]) -> Callable[[Column], Column]:
+def span_finder(cuts: Sequence[float]) -> Callable[[Column], Column]:
     """A column function from text to its array of spans; null and empty texts have none."""
     @F.pandas_udf(SPANS)
     def spans(texts: pd.Series) -> pd.Series:
@@ -152,7 +157,7 @@ def span_finder(cuts: list[float]) -> Callable[[Column], Column]:
     return spans
 
 
-def redactor(cuts: list[float], mask: str = "[SECRET]") -> Callable[[Column], Column]:
+def redactor(cuts: Sequence[float], mask: str = "[SECRET]") -> Callable[[Column], Column]:
     """A column function that puts ``mask`` in place of each span, overlapping ones together;
     a text without secrets, null included, stays as it is."""
     def redact(text: str | None) -> str | None:
@@ -175,7 +180,7 @@ def redactor(cuts: list[float], mask: str = "[SECRET]") -> Callable[[Column], Co
 def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets of every document: counts by pattern, a digest of the patterns' spans, and all spans."""
     docs = tables.read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    found = docs.select("doc_id", span_finder(cut_offs(count_tests(docs)))("text").alias("found"))
+    found = docs.select("doc_id", span_finder(cut_offs())("text").alias("found"))
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, KINDS[:3]),

@@ -19,16 +19,37 @@ def test_patterns():
     assert secrets.find_secrets("\u017fecret=abcdefgh to\u212aen=abcdefgh", NONE) == []  # look-alike letters are not the keyword's
 
 
-def test_random_tokens_are_found_and_words_are_not(spark):
+def random_keys(count, length=40):
     # Random strings made up for the test stand for keys.
-    random.seed(2)
+    draw = random.Random(2)
     letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
-    keys = ["".join(random.choice(letters) for _ in range(40)) for _ in range(60)]
-    words = ["".join(random.choice(["ing", "over", "land", "ship", "ment", "tion"]) for _ in range(random.randrange(5, 11))) for _ in range(600)]
-    docs = spark.createDataFrame([(k, f"{words[k]} {keys[k % 60]} chapter-2-of-the-long-story {words[-k]}") for k in range(300)], "doc_id long, text string")
-    cuts = secrets.cut_offs(secrets.count_tests(docs))
-    found = docs.select(F.explode(secrets.span_finder(cuts)("text")).alias("s"), "text").select(F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start"))).collect()
-    assert len({r[0] for r in found}) > 45 and {r[0] for r in found} <= set(keys)
+    return ["".join(draw.choices(letters, k=length)) for _ in range(count)]
+
+
+def found_tokens(docs):
+    spans = docs.select("text", F.explode(secrets.span_finder(secrets.cut_offs())("text")).alias("s"))
+    return [r[0] for r in spans.select(F.substring("text", F.col("s.start") + 1, F.col("s.end") - F.col("s.start"))).collect()]
+
+
+def test_random_keys_are_found_whatever_else_there_is(spark):
+    keys = random_keys(200)
+    docs = spark.createDataFrame([(f"see {k} there",) for k in keys], "text string")
+    alone = set(found_tokens(docs))
+    assert len(alone) >= 190 and alone <= set(keys)
+    slugs = [f"session-{2000 + k % 40}-chapter-{k}-of-the-long-story" for k in range(3000)]
+    among = found_tokens(docs.unionByName(spark.createDataFrame([(s,) for s in slugs], "text string")))
+    assert set(among) & set(keys) == alone and len(set(among) - set(keys)) <= 30
+
+
+def test_cut_offs_rise_as_tokens_get_shorter():
+    cuts = secrets.cut_offs()
+    assert len(cuts) == len(secrets.LENGTHS) and cuts[0] > cuts[-1] > 0
+
+
+def test_repeated_rows_very_long_texts_and_none(spark):
+    key = random_keys(1)[0]
+    docs = spark.createDataFrame([(f"{'word ' * 200_000}{key}",), (key,), (key,)], "text string")
+    assert found_tokens(docs) == [key] * 3 and found_tokens(docs.limit(0)) == []
 
 
 def test_a_token_that_a_pattern_has_found_is_not_found_again():
