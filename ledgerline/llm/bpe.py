@@ -25,7 +25,8 @@ from ledgerline.sources import tables
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_MERGE = np.int32(2**31 - 1)
 LONG_PIECE = 256  # bytes; longer pieces are encoded one by one
-CACHED_PIECES = 600_000  # per worker, about 120 MB; the cache starts anew beyond it
+CACHE_BYTES = 100_000_000  # of pieces that a worker remembers; the cache starts anew beyond it
+CACHE_ENTRY = 170  # bytes that a piece takes beside its own characters and ids
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -93,14 +94,17 @@ class BytePairEncoder:
             raise ValueError("the vocabulary lacks some single bytes")
         self.split = regex.compile(SPLIT_PATTERN)
         self.seen: dict[str, bytes] = {}
+        self.seen_bytes = 0
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as int32 bytes."""
         pieces = [self.split.findall(text) for text in texts]
-        if len(self.seen) > CACHED_PIECES:
-            self.seen = {}
+        if self.seen_bytes > CACHE_BYTES:
+            self.seen, self.seen_bytes = {}, 0
         new = list(set().union(*pieces).difference(self.seen)) if pieces else []
-        self.seen.update(zip(new, self._encode_pieces([p.encode() for p in new])))
+        ids = self._encode_pieces([p.encode() for p in new])
+        self.seen.update(zip(new, ids))
+        self.seen_bytes += sum(map(len, new)) + sum(map(len, ids)) + CACHE_ENTRY * len(new)
         return [b"".join(map(self.seen.__getitem__, p)) for p in pieces]
 
     def _encode_pieces(self, pieces: list[bytes]) -> list[bytes]:

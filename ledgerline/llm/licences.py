@@ -21,27 +21,40 @@ from ledgerline.sources import tables
 
 # Common notices by family.
 NOTICES = {
-    "apache": ["Licensed under the Apache License, Version 2.0",
+    "agpl": ["Licensed under the GNU Affero General Public License, version 3", "SPDX-License-Identifier: AGPL-3.0-or-later",
+             "you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"],
+    "apache": ["Licensed under the Apache License, Version 2.0", "SPDX-License-Identifier: Apache-2.0",
                "you may not use this file except in compliance with the License",
                "software distributed under the License is distributed on an AS IS basis, without warranties or conditions of any kind"],
-    "bsd": ["Licensed under the BSD 3-Clause License",
+    "bsd": ["Licensed under the BSD 3-Clause License", "SPDX-License-Identifier: BSD-3-Clause",
             "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"],
     "cc": ["Licensed under CC BY 4.0", "Licensed under CC BY-SA 4.0", "Licensed under CC BY-NC 4.0",
            "This work is licensed under a Creative Commons Attribution 4.0 International License"],
-    "gpl": ["Licensed under the GNU General Public License, version 3", "This work is licensed under the GNU General Public License, version 2",
+    "gpl": ["Licensed under the GNU General Public License, version 3", "SPDX-License-Identifier: GPL-3.0-or-later", "This work is licensed under the GNU General Public License, version 2",
             "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation"],
-    "mit": ["Released under the MIT License", "Licensed under the MIT License",
+    "isc": ["Licensed under the ISC License", "SPDX-License-Identifier: ISC",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies"],
+    "lgpl": ["Licensed under the GNU Lesser General Public License, version 3", "SPDX-License-Identifier: LGPL-3.0-or-later",
+             "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation"],
+    "mit": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT",
+            "The software is provided as is, without warranty of any kind, express or implied, including but not limited to the warranties of merchantability, fitness for a particular purpose and noninfringement",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files",
             "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software"],
     "mpl": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-            "Licensed under the Mozilla Public License, version 2.0"],
+            "Licensed under the Mozilla Public License, version 2.0", "SPDX-License-Identifier: MPL-2.0"],
+    "unlicense": ["This is free and unencumbered software released into the public domain", "SPDX-License-Identifier: Unlicense",
+                  "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as a compiled binary"],
 }
 BACKGROUND = 4_000  # paragraphs of the corpus the model is trained and calibrated on, about
 WITHIN = 40  # background paragraphs that each notice is put into for training, about
 FALSE_SHARE = 0.001  # of background paragraphs that may pass as a licence
 SHARED_PAIRS = 0.5
 LEAST_PAIRS = 3  # shared with a notice by background that is taken for one
+BACKGROUND_CHARS = 2_000  # of a background paragraph that the model sees
 NOT_WORD = "[^a-z0-9]+"
+# A break within a paragraph: after 40 characters or more that end no sentence, and before text, which
+# may follow the marks of a comment.
+WRAPPED = r"(?<=[^\n]{40})(?<![.:;!?\s])[ \t\r]*\n[ \t]*(?:(?:#+|\*+|//+|;+|--)[ \t]*)?(?=[^\s#*/;-])"
 
 
 def words_of(text: str) -> list[str]:
@@ -145,7 +158,7 @@ def _pairs(words: Column) -> Column:
 
 def background_paragraphs(docs: DataFrame, text: str = "text") -> list[str]:
     """About BACKGROUND different paragraphs, each the first of a document, taken by hash."""
-    first = docs.select(F.substring_index(text, "\n", 1).alias("line")).filter("line != ''")
+    first = docs.select(F.left(F.substring_index(text, "\n", 1), F.lit(BACKGROUND_CHARS)).alias("line")).filter("line != ''")
     return [r["line"] for r in first.filter(hash_sample("line", docs.count(), BACKGROUND)).distinct().collect()]
 
 
@@ -153,7 +166,9 @@ def find_licences(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id",
     """A row for each paragraph that states a licence: id, its number in the text from 0, ``licence``,
     ``score`` (0 to 1), ``shared_pairs`` with the nearest notice, and the paragraph.
 
-    Paragraphs end at line breaks. Null and empty texts have none; repeated rows give repeated finds."""
+    Paragraphs end at line breaks, but for those that only wrap a paragraph's lines, which read as
+    spaces. Null and empty texts have none; repeated rows give repeated finds. Where two families
+    score the same, the later one by name counts."""
     weights = F.map_from_arrays(F.array(*map(F.lit, model.weights)), F.array(*(F.array(*map(F.lit, w)) for w in model.weights.values())))
     noted = sorted(set().union(*NOTICE_PAIRS))
     few = SHARED_PAIRS * F.lit(min(map(len, NOTICE_PAIRS)))
@@ -165,7 +180,7 @@ def find_licences(docs: DataFrame, model: LicenceModel, doc_id: str = "doc_id",
     telling = F.array(*map(F.lit, model.telling))
     # Each paragraph's words and pairs are passed on as bound values, so that they are made once.
     lines = (docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")).filter(F.arrays_overlap(F.split(F.lower("text"), NOT_WORD), telling))
-             .select("doc_id", F.posexplode(F.split("text", "\n")).alias("paragraph_no", "paragraph"))
+             .select("doc_id", F.posexplode(F.split(F.regexp_replace("text", WRAPPED, " "), "\n")).alias("paragraph_no", "paragraph"))
              .filter(F.arrays_overlap(F.split(F.lower("paragraph"), NOT_WORD), telling))
              .filter(F.exists(F.transform(F.array(_words(F.col("paragraph"))), _pairs), matches))
              .withColumn("words", _words(F.col("paragraph"))).withColumn("pairs", _pairs(F.col("words"))))

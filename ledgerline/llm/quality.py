@@ -60,7 +60,7 @@ def text_statistics(text: str | None) -> list[float]:
     triples = pairs[:-1] * np.int64(1_000_003) + ids[2:]
     lengths = np.fromiter(map(len, words), np.int64, len(words))
     lines = [line for line in text.split("\n") if line]
-    letters = sum(1 for w in seen if not any(map(str.isalpha, w[:20])))
+    letters = sum(1 for w in seen if not any(map(str.isalpha, w)))
     marked = sum(1 for w in seen if not w[-1].isalnum() and not w[-2:-1].isalnum())
     return [np.log1p(len(text)), np.log1p(len(words)), lengths.mean(), lengths.max(), *shares,
             len(seen) / len(words), _distinct(pairs), _distinct(triples), np.bincount(ids).max() / len(words),

@@ -24,7 +24,7 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[str]]]:
     """Cut record batches so that the texts of a slice stay within memory; yields
     each slice with its texts as Python strings, null read as empty."""
     for batch in batches:
@@ -32,7 +32,7 @@ def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[tupl
         sizes = pc.binary_length(texts).fill_null(0).to_pylist()
         start = total = 0
         for end, size in enumerate(sizes):
-            if total and total + size > SLICE_BYTES:
+            if total and total + size > slice_bytes:
                 yield batch.slice(start, end - start), _strings(texts.slice(start, end - start))
                 start, total = end, 0
             total += size

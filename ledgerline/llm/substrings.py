@@ -84,20 +84,20 @@ def _shared(runs: DataFrame, later_only: bool) -> DataFrame:
     found = runs.join(stage(several.select("hash", "first"), "shared-runs"), "hash")
     if later_only:
         found = found.filter("doc > first")
-    return found.groupBy("row_key").agg(F.collect_set("place").alias("places"))
+    return found.groupBy("doc", "row_key").agg(F.collect_set("place").alias("places"))
 
 
 def repeated_windows(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Places of the windows to drop, by ``row_key`` (see that function)."""
+    """Places of the windows to drop, by ``doc`` (the id) and ``row_key`` (see that function)."""
     rows = docs.select(F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), row_key(doc_id, text).alias("row_key")) \
         .filter("doc is not null and text is not null")
     anchors = stage(_shared(stage(_hash_runs(rows, _anchors), "anchors"), later_only=False), "shared-anchors")
-    windows = stage(_hash_runs(rows.join(anchors, "row_key"), _windows, "places"), "windows")
+    windows = stage(_hash_runs(rows.join(anchors, ["doc", "row_key"]), _windows, "places"), "windows")
     return stage(_shared(windows, later_only=True), "repeated-windows")
 
 
 def row_key(doc_id: str, text: str) -> Column:
-    """Tells apart rows that repeat an id with another text."""
+    """Tells apart rows that repeat an id with another text; only means a row together with the id."""
     return F.xxhash64(doc_id, text)
 
 
@@ -121,8 +121,8 @@ def drop_repeats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") ->
             out.append((len(words), int(gone.sum()), b" ".join(left).decode()))
         return pd.DataFrame(out, columns=["n_words", "n_removed", "kept"])
 
-    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), row_key(doc_id, text).alias("row_key"))
-    return (rows.join(repeated_windows(docs, doc_id, text), "row_key", "left")
+    rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(doc_id).cast("long").alias("doc"), F.col(text).alias("text"), row_key(doc_id, text).alias("row_key"))
+    return (rows.join(repeated_windows(docs, doc_id, text), ["doc", "row_key"], "left")
             .select("doc_id", cut("text", "places").alias("cut")).select("doc_id", "cut.*"))
 
 

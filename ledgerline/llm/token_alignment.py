@@ -31,6 +31,7 @@ from ledgerline.llm.staging import stage, text_slices
 from ledgerline.sources import tables
 
 LONG_TEXT = 500_000  # characters; longer texts may hold more white space in a row than tiktoken can split
+SLICE_BYTES = 1_000_000  # of text aligned at a time, or one longer text; its tokens take some hundred times as much memory
 MEASURES = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 
 
@@ -161,7 +162,7 @@ def align_distinct(docs: DataFrame, files: TokenizerFiles, pairs: np.ndarray, te
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = None
-        for batch, texts in text_slices(batches, "text"):
+        for batch, texts in text_slices(batches, "text", SLICE_BYTES):
             aligner = aligner or _aligner(shared)
             counts, links, groups = aligner.align(texts)
             offsets = np.cumsum([0, *map(len, links)]).astype(np.int32)

@@ -65,3 +65,32 @@ def test_notices_are_found_where_the_corpus_uses_their_words(spark):
     found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), model).collect()
     assert sorted((r.doc_id, r.licence) for r in found) == [(0, "mit"), (1, "mit"), (2, "bsd"), (3, "bsd")]
     assert model.bias != licences.train([]).bias  # the background that shares words with notices has a say
+
+
+MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT."""
+
+
+def test_wrapped_paragraphs_tags_and_related_families(spark):
+    gnu = "This program is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {}General Public License as published by\n# the Free Software Foundation, either version 3 of the License."
+    texts = {MIT_TEXT: ["mit"] * 3, MIT_TEXT.replace("\n", " ").replace("  ", "\n"): ["mit"] * 3, gnu.format(""): ["gpl"], gnu.format("Lesser "): ["lgpl"], gnu.format("Affero "): ["agpl"],
+             "// SPDX-License-Identifier: MIT": ["mit"], "# SPDX-License-Identifier: Apache-2.0\nimport this": ["apache"], "SPDX-License-Identifier: LGPL-3.0-or-later": ["lgpl"],
+             "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.": ["isc"],
+             "This is free and unencumbered software released into the public domain.": ["unlicense"],
+             "word " * 100_000 + "\nReleased under the MIT License": ["mit"], "The identifier of the license plate is hidden": []}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = licences.train(["It rained all day.", "They went to the market and came back."] * 50)
+    found = licences.find_licences(docs, model).collect()
+    assert {k: sorted(r.licence for r in found if r.doc_id == k) for k in range(len(texts))} == dict(enumerate(texts.values()))
+    assert licences.find_licences(docs.limit(0), model).count() == 0
