@@ -24,7 +24,7 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, repeated rows included."""
-    keyed = docs.withColumn("_row_key", F.xxhash64("doc_id", "text"))
+    keyed = docs.withColumn("_row_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
     groups = simhash.near_duplicates(keyed, doc_id="_row_key")
     kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row_key"))
     return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
@@ -32,8 +32,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Mask the secrets in every text and keep ``n_chars`` in step."""
-    cuts = secrets.cut_offs(secrets.count_tests(docs))
-    return docs.withColumn("text", secrets.redactor(cuts)("text")).withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("text", secrets.redactor(secrets.cut_offs())("text")).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,9 +43,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Encode the texts; ``ids`` holds the token ids."""
+    """Encode the texts; ``ids`` holds the token ids, and ``decoded_sha256`` a digest of the text
+    that they decode to."""
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    return bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokens)
+    encoded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokens)
+    return bpe.decode_documents(encoded, tokens).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
