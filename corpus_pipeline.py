@@ -24,7 +24,9 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, repeated rows included."""
-    keyed = docs.withColumn("_row_key", F.struct("doc_id", F.xxhash64("text").alias("text")))
+    # Two hashes: one alone would take some pairs of documents for one among many billions.
+    hashes = F.xxhash64("doc_id", "text"), F.xxhash64("text", "doc_id", "text")
+    keyed = docs.withColumn("_row_key", F.concat(*map(F.hex, hashes)))
     groups = simhash.near_duplicates(keyed, doc_id="_row_key")
     kept = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_row_key"))
     return keyed.join(kept, "_row_key", "left_semi").dropDuplicates(["_row_key"]).drop("_row_key")
@@ -46,7 +48,8 @@ def tokenise(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
     """Encode the texts; ``ids`` holds the token ids, and ``decoded_sha256`` a digest of the text
     that they decode to."""
     tokens = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokens)
+    # Written first, so that no executor holds workers of both steps at once.
+    encoded = stage(bpe.encode_documents(docs.select("doc_id", "lang", "source", "text"), tokens), "token-ids")
     return bpe.decode_documents(encoded, tokens).withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
