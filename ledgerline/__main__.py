@@ -16,14 +16,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from ledgerline.plans import measurements, metrics, monthly, shipments
+from ledgerline.plans import measurements, metrics, monthly, raw_history, shipments
 
 PREFIXES = ("shipment_", "metric_", "raw_")
 
 
 def jobs() -> dict:
     found = {}
-    for module in (shipments, metrics, monthly, measurements):
+    for module in (shipments, metrics, monthly, measurements, raw_history):
         for name in dir(module):
             if name.startswith(PREFIXES) and callable(getattr(module, name)):
                 found[name] = getattr(module, name)

@@ -6,6 +6,8 @@ the shuffle; no group is ever collected whole."""
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -185,3 +187,14 @@ def exact_median(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     middle = counted.filter((F.col("_upto") * 2 >= F.col("n")) & ((F.col("_upto") - F.col("_n")) * 2 <= F.col("n")))
     return middle.groupBy(*keys).agg(((F.min("_value") + F.max("_value")) / 2).alias("median"),
                                      F.first("largest").alias("largest"), F.first("n").alias("n"))
+
+
+def smallest_covering(rows: DataFrame, keys: list[str], value: str, share: float) -> DataFrame:
+    """Per group: the smallest ``value`` that at least ``share`` of its rows don't exceed.
+
+    Counts equal values first and reads the result from a running count, as :func:`exact_median` does."""
+    group = Window.partitionBy(*keys)
+    counted = rows.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n")).withColumns({
+        "_upto": F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)),
+        "_all": F.sum("_n").over(group)})
+    return counted.filter(F.col("_upto") >= F.lit(Decimal(str(share))) * F.col("_all")).groupBy(*keys).agg(F.min(value).alias(value))

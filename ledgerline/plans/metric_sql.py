@@ -107,6 +107,9 @@ SELECT file_name, count(*)::BIGINT AS landings, count(DISTINCT json_content)::BI
        min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
 FROM raw_json_data GROUP BY file_name HAVING count(*) >= 2"""
 
+DISTINCT_DOCUMENTS = """
+SELECT min(id) AS id, json_content, count(*)::BIGINT AS landings FROM raw_json_data GROUP BY json_content"""
+
 DOCUMENT_PROFILE = r"""
 WITH docs AS (
   SELECT id AS raw_id, CAST(json_content::JSON -> 'MetricDataResults' AS JSON[]) AS arr FROM raw_json_data),

@@ -313,14 +313,45 @@ FROM versions ver JOIN numbered f ON f.id = ver.id AND f.seq = ver.s0
 LEFT JOIN applied nx ON nx.seq = ver.s1 + 1"""
 
 # A shipment's first run as delivered, timed from its first load.
-DELIVERY_HOURS = f"""WITH {_HISTORY},
+_TIMED = f"""{_HISTORY},
 start AS (SELECT id, created_at, {_STATUS} AS status FROM shipments_dwh),
 first_ AS (SELECT * FROM nb WHERE last_status = 'DELIVERED'
            QUALIFY row_number() OVER (PARTITION BY id ORDER BY seq) = 1),
 timed AS (SELECT f.pos_origin, f.pos_destination,
                  epoch_us(f.run_t - coalesce(s.created_at, f.first_t)) / 3.6e9 AS hours
           FROM first_ f LEFT JOIN start s USING (id)
-          WHERE CASE WHEN s.id IS NULL THEN f.prev_seq IS NOT NULL ELSE s.status <> 'DELIVERED' END)
+          WHERE CASE WHEN s.id IS NULL THEN f.prev_seq IS NOT NULL ELSE s.status <> 'DELIVERED' END)"""
+
+DELIVERY_HOURS = f"""WITH {_TIMED}
 SELECT pos_origin, pos_destination, count(*)::BIGINT AS deliveries, median(hours) AS median_hours,
        max(hours) AS longest_hours
 FROM timed GROUP BY pos_origin, pos_destination"""
+
+# Open shipments older than the smallest duration that covers nine in ten deliveries of their route.
+OVERDUE_SHIPMENTS = f"""WITH {_TIMED},
+usual AS (SELECT pos_origin, pos_destination, min(hours) AS usual_hours
+          FROM (SELECT *, count(*) OVER (PARTITION BY pos_origin, pos_destination ORDER BY hours) AS upto,
+                       count(*) OVER (PARTITION BY pos_origin, pos_destination) AS n FROM timed)
+          WHERE upto * 10 >= n * 9 GROUP BY pos_origin, pos_destination),
+open_ AS (SELECT *, epoch_us((SELECT max_by(run_t, run_id) FROM runs) - created_at) / 3.6e9 AS waiting_hours
+          FROM final WHERE deleted_at IS NULL AND last_status IS DISTINCT FROM 'DELIVERED')
+SELECT id, pos_origin, pos_destination, last_status, waiting_hours, usual_hours
+FROM open_ JOIN usual USING (pos_origin, pos_destination) WHERE waiting_hours > usual_hours"""
+
+# Spellings borne by the same ends of shipments, joined over any number of steps.
+PLACE_SYNONYMS = f"""WITH RECURSIVE borne AS (
+  SELECT DISTINCT * FROM (
+    SELECT id, 'origin' AS side, {_ORIGIN} AS place FROM shipment_snapshots
+    UNION ALL SELECT id, 'destination', {_DEST} FROM shipment_snapshots)
+  WHERE place NOT IN ('UNKNOWN', '') AND id IS NOT NULL),
+counts AS (SELECT place, count(*)::BIGINT AS ends FROM borne GROUP BY place),
+links AS (
+  SELECT a.place AS a, b.place AS b
+  FROM borne a JOIN borne b ON a.id = b.id AND a.side = b.side AND a.place <> b.place
+  JOIN counts ca ON ca.place = a.place JOIN counts cb ON cb.place = b.place
+  GROUP BY a.place, b.place HAVING count(*) * 20 >= least(any_value(ca.ends), any_value(cb.ends))),
+reach AS (
+  SELECT place, place AS other FROM counts
+  UNION SELECT r.place, l.b FROM reach r JOIN links l ON l.a = r.other)
+SELECT r.place, any_value(own.ends) AS ends, first(r.other ORDER BY c.ends DESC, r.other) AS group_place
+FROM reach r JOIN counts c ON c.place = r.other JOIN counts own ON own.place = r.place GROUP BY r.place"""

@@ -18,6 +18,7 @@ from ledgerline import settings
 from ledgerline.functions.cleanse import cleanse_columns, cleanse_value
 from ledgerline.operators import history as hist
 from ledgerline.operators import merge, quality, rollup
+from ledgerline.operators.spellings import spelling_groups
 from ledgerline.sources import files, tables
 
 
@@ -275,6 +276,19 @@ def shipment_distinct_customers_approx(spark: SparkSession, tables_dir: str) ->
         F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", 14)).cast("double").alias("customers_estimate"))
 
 
+def shipment_place_synonyms(spark: SparkSession, tables_dir: str, min_share: float = 0.05) -> DataFrame:
+    """Place spellings that mean the same place, each with its group's most common one.
+
+    A shipment's origin is one place however its extracts spell it, and so is its
+    destination; see :func:`ledgerline.operators.spellings.spelling_groups`. Spellings are
+    compared after cleansing; unknown and empty ones say nothing and are left out."""
+    ends = cleanse_columns(_snapshots(spark, tables_dir)).select("id", F.explode(F.array(
+        *[F.struct(F.lit(c).alias("end"), F.col(c).alias("place")) for c in ("pos_origin", "pos_destination")])).alias("e"))
+    borne = ends.select("id", "e.end", "e.place").filter(~F.col("place").isin(settings.UNKNOWN, "") & F.col("id").isNotNull())
+    return spelling_groups(borne, ["id", "end"], "place", min_share).select(
+        F.col("spelling").alias("place"), F.col("bearers").alias("ends"), F.col("leader").alias("group_place"))
+
+
 # --------------------------------------------------------------------------- all runs
 
 def history_of(spark: SparkSession, tables_dir: str) -> tuple[hist.SyncHistory, DataFrame]:
@@ -431,25 +445,44 @@ def _hours_between(start: str, end: str) -> F.Column:
     return part("DAY") * 24 + part("HOUR") + (part("MINUTE") * 60 + part("SECOND")) / 3600
 
 
-def shipment_delivery_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per route: shipments delivered, and the median and longest hours from first load to delivery.
+def timed_deliveries(h: hist.SyncHistory) -> DataFrame:
+    """Each delivered shipment once, in the first run that leaves it delivered, with its
+    ``hours`` since it was first loaded.
 
-    A shipment counts once, in the first run that leaves it delivered. Those already
-    delivered when first seen have no known duration and are left out."""
-    h, _ = history_of(spark, tables_dir)
+    Those already delivered when first seen have no known duration and are left out."""
     known = F.col("in_t").isNotNull()
     delivered = h.joined.filter("last_status = 'DELIVERED'").withColumn(
         "_first", F.row_number().over(Window.partitionBy("id").orderBy("seq"))).filter("_first = 1")
     timed = delivered.filter(known | F.col("prev_seq").isNotNull()) \
         .filter(~known | (cleanse_value("t_data.last_status", settings.STATUS_RENAMES) != "DELIVERED")) \
         .withColumn("created_at", F.when(known, F.col("t_created")).otherwise(F.col("first_changed_at")))
-    routes = rollup.exact_median(timed.withColumn("hours", _hours_between("created_at", "changed_at")),
-                                 ["pos_origin", "pos_destination"], "hours")
+    return timed.withColumn("hours", _hours_between("created_at", "changed_at"))
+
+
+def shipment_delivery_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per route: shipments delivered, and the median and longest hours from first load to delivery."""
+    h, _ = history_of(spark, tables_dir)
+    routes = rollup.exact_median(timed_deliveries(h), ["pos_origin", "pos_destination"], "hours")
     return _written(spark, routes.select("pos_origin", "pos_destination", F.col("n").alias("deliveries"),
                                             F.col("median").alias("median_hours"), F.col("largest").alias("longest_hours")),
                     "delivery-hours")
 
 
+def shipment_overdue(spark: SparkSession, tables_dir: str, share: float = 0.9) -> DataFrame:
+    """Open shipments that have waited longer than ``share`` of the deliveries on their route took.
+
+    Waiting counts from a shipment's first load to the latest run. Routes without deliveries
+    have no usual time, so nothing on them is overdue."""
+    h, _ = history_of(spark, tables_dir)
+    route = ["pos_origin", "pos_destination"]
+    usual = rollup.smallest_covering(timed_deliveries(h), route, "hours", share).withColumnRenamed("hours", "usual_hours")
+    latest = h.plan.rows[-1]["changed_at"] if h.plan.rows else None
+    open_ = merge.live_rows(h.final_table()).filter(~F.col("last_status").eqNullSafe("DELIVERED")) \
+        .withColumn("_now", merge.utc_wall_literal(latest)).withColumn("waiting_hours", _hours_between("created_at", "_now"))
+    overdue = open_.join(usual, route).filter("waiting_hours > usual_hours")
+    return _written(spark, overdue.select("id", *route, "last_status", "waiting_hours", "usual_hours"), "overdue")
+
+
 def shipment_delivery_forecast(spark: SparkSession, tables_dir: str, after_run: int = 9, horizon: int = 3,
                                prior_rows: int = 20) -> DataFrame:
     """Chance that each open shipment is delivered within ``horizon`` runs after ``after_run``.

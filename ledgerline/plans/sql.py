@@ -35,6 +35,8 @@ def reference_sql() -> dict[str, str]:
         "shipment_status_by_run": s.STATUS_BY_RUN,
         "shipment_version_history": s.VERSION_HISTORY,
         "shipment_delivery_hours": s.DELIVERY_HOURS,
+        "shipment_overdue": s.OVERDUE_SHIPMENTS,
+        "shipment_place_synonyms": s.PLACE_SYNONYMS,
         "metric_daily_median": m.DAILY_MEDIAN,
         "metric_placeholder_rows": m.PLACEHOLDER_ROWS,
         "metric_weekly_rollup": m.WEEKLY_MEANS,
@@ -45,6 +47,7 @@ def reference_sql() -> dict[str, str]:
         "metric_duplicate_points": m.DUPLICATE_POINTS,
         "metric_late_points": m.LATE_POINTS,
         "raw_duplicate_landings": m.DUPLICATE_LANDINGS,
+        "raw_history_compact": m.DISTINCT_DOCUMENTS,
         "metric_message_impact": m.MESSAGE_IMPACT,
         "metric_doc_quality": m.DOCUMENT_PROFILE,
         "metric_file_listing": m.FILE_LISTING,

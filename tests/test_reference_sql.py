@@ -2,7 +2,7 @@
 
 import pytest
 
-from ledgerline.plans import metrics, monthly, shipments
+from ledgerline.plans import metrics, monthly, raw_history, shipments
 from ledgerline.plans.sql import reference_sql
 from tests.support import duck_over, norm, same_multiset
 
@@ -10,6 +10,7 @@ JOBS = {
     **{n: getattr(shipments, n) for n in dir(shipments) if n.startswith("shipment_")},
     **{n: getattr(metrics, n) for n in dir(metrics) if n.startswith(("metric_", "raw_"))},
     **{n: getattr(monthly, n) for n in dir(monthly) if n.startswith("metric_")},
+    "raw_history_compact": raw_history.raw_history_compact,
 }
 CASES = sorted(n for n in reference_sql() if n in JOBS)
 
