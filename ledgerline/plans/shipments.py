@@ -301,10 +301,9 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return files.stage_parquet(df, tables.work_dir(spark, name))
 
 
-def replayed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The table after every run applied in order, written to a new location."""
-    h, _ = history_of(spark, tables_dir)
-    return _written(spark, h.final_table(), "replay")
+def final_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The table after every run applied in order, as a plan for reports that need few of its columns."""
+    return history_of(spark, tables_dir)[0].final_table()
 
 
 def replay_by_fold(target: DataFrame, snapshots: DataFrame, runs: DataFrame, out_dir: str
@@ -326,7 +325,7 @@ def replay_by_fold(target: DataFrame, snapshots: DataFrame, runs: DataFrame, out
 
 def shipment_sync_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every hourly snapshot folded into the table in run order, written to a new location."""
-    return replayed_table(spark, tables_dir)
+    return _written(spark, final_table(spark, tables_dir), "replay")
 
 
 def shipment_sync_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -404,7 +403,7 @@ def shipment_version_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def shipment_customer_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live, delivered and soft-deleted shipments per customer in the synced table."""
-    final = replayed_table(spark, tables_dir)
+    final = final_table(spark, tables_dir)
     live = F.col("deleted_at").isNull()
     return final.groupBy("customer_id").agg(
         F.count_if(live).alias("live"),
@@ -414,14 +413,14 @@ def shipment_customer_activity(spark: SparkSession, tables_dir: str) -> DataFram
 
 def shipment_route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live shipments and distinct customers per origin and destination."""
-    live = merge.live_rows(replayed_table(spark, tables_dir))
+    live = merge.live_rows(final_table(spark, tables_dir))
     return live.groupBy("pos_origin", "pos_destination").agg(
         F.count(F.lit(1)).alias("shipments"), F.count_distinct("customer_id").alias("customers"))
 
 
 def shipment_top_customers(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` customers with the most live shipments; ties go to the smaller id."""
-    live = merge.live_rows(replayed_table(spark, tables_dir))
+    live = merge.live_rows(final_table(spark, tables_dir))
     top = live.groupBy("customer_id").agg(F.count(F.lit(1)).alias("live")) \
         .orderBy(F.col("live").desc(), F.col("customer_id").asc()).limit(k)
     w = Window.orderBy(F.col("live").desc(), F.col("customer_id").asc())
@@ -430,7 +429,7 @@ def shipment_top_customers(spark: SparkSession, tables_dir: str, k: int = 10) ->
 
 def shipment_open_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live shipments not yet delivered, per origin and status."""
-    live = merge.live_rows(replayed_table(spark, tables_dir))
+    live = merge.live_rows(final_table(spark, tables_dir))
     open_ = live.filter(~F.coalesce(F.col("last_status") == "DELIVERED", F.lit(False)))
     return open_.groupBy("pos_origin", "last_status").agg(
         F.count(F.lit(1)).alias("shipments"), F.min("created_at").alias("oldest_created_at"))
