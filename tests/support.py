@@ -7,6 +7,7 @@ import glob
 import math
 import os
 from collections import Counter
+from contextlib import contextmanager
 
 import duckdb
 
@@ -68,3 +69,20 @@ def same_multiset(a: list[tuple], b: list[tuple], rel: float = 1e-9) -> bool:
 
 def counter(rows_: list[tuple]) -> Counter:
     return Counter(rows_)
+
+
+@contextmanager
+def gateway_calls(spark):
+    """A list that gets an entry for each call that this process makes to the JVM meanwhile."""
+    client, calls = spark.sparkContext._gateway._gateway_client, []
+    send = client.send_command
+
+    def counted(*args, **named):
+        calls.append(1)
+        return send(*args, **named)
+
+    client.send_command = counted
+    try:
+        yield calls
+    finally:
+        client.send_command = send

@@ -3,14 +3,13 @@
 import datetime as dt
 import json
 
-
 from ledgerline import settings
 from ledgerline.operators import flatten, rollup
 from ledgerline.plans import shipments
 from ledgerline.streaming.rollup_stream import LANDING_FILE_SCHEMA, landed_rows, quarantine, \
-    stream_daily_rollup, stream_landing_folder
+    announce_files, stream_daily_rollup, stream_landing_folder
 from ledgerline.streaming.snapshot_stream import MARKER_SCHEMA, run_reports, stream_snapshot_sync, waiting_runs
-from tests.support import SHIPMENT_DDL, SYNCED_DDL, rows, utc, wall
+from tests.support import SHIPMENT_DDL, SYNCED_DDL, gateway_calls, rows, utc, wall
 from tests.test_sync import RUNS, T
 
 
@@ -101,3 +100,17 @@ def test_folder_stream_lands_real_files_once(spark, scratch, tmp_path):
     everything = base.unionByName(spark.createDataFrame(landed, settings.RAW_DOCUMENT_SCHEMA))
     expected = rollup.upsert_replace(daily, rollup.daily_means(flatten.flatten_metrics(everything, run_ts)), settings.METRIC_KEYS)
     assert rows(out) == rows(expected) and out.filter("id = 'm'").first().load_time == (1 + 3 + 3) / 3
+
+
+def test_new_files_are_found_without_a_call_for_each(spark, scratch, tmp_path):
+    folder = tmp_path / "inbox" / "run=2025-07-01"
+    folder.mkdir(parents=True)
+    for k in range(1500):
+        (folder / f"{k}.json").write_text("{}")
+    arrivals = scratch("arrivals")
+    with gateway_calls(spark) as calls:
+        announce_files(spark, str(tmp_path), arrivals)
+    assert len(calls) < 1500 and spark.read.parquet(arrivals).count() == 1500
+    (folder / "late.json").write_text("{}")
+    announce_files(spark, str(tmp_path), arrivals)
+    assert spark.read.parquet(arrivals).count() == 1501
