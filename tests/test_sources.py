@@ -9,7 +9,7 @@ from ledgerline import settings
 from ledgerline.functions import metric_fields as mf
 from ledgerline.operators import flatten, merge, quality, rollup
 from ledgerline.sources import files
-from tests.support import SHIPMENT_DDL, utc, wall
+from tests.support import SHIPMENT_DDL, gateway_calls, utc, wall
 
 
 def test_scan_json_files_reads_json_names_directly_in_the_folder(spark, tmp_path):
@@ -22,6 +22,16 @@ def test_scan_json_files_reads_json_names_directly_in_the_folder(spark, tmp_path
     assert all(v == '{\n  "MetricDataResults": []\n}\n' for v in got.values())
 
 
+def test_many_files_are_read_without_a_call_for_each(spark, tmp_path):
+    made = {f"{'_' * (k % 2)}{k % 7}/{'.' * (k % 3 == 0)}f {k}%.txt": f"é{k}" * (k % 5) for k in range(1500)}
+    for name, text in made.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text, encoding="utf-8")
+    with gateway_calls(spark) as calls:
+        found = files.scan_files(spark, str(tmp_path))
+    assert len(calls) < 1500 and {r.file_path: r.content for r in found.collect()} == made
+
+
 def test_json_hand_over_round_trip(spark, scratch):
     rows = [(1, "a", dt.date(2025, 1, 1), float("nan"), "[]"), (2, None, dt.date(2025, 1, 2), 0.5, "null"),
             (3, "c", dt.date(2025, 1, 3), -1.0, '[{"Description": "x"}]')]
