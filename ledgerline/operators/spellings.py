@@ -11,6 +11,15 @@ from ledgerline.operators.components import connected_components
 from ledgerline.sources import files, tables
 
 
+def distinct_spellings(seen: DataFrame, things: list[str], spelling: str) -> DataFrame:
+    """Each spelling of each thing once: the columns ``things`` and ``spelling``.
+
+    A thing's rows are brought together before repeats are dropped. They mostly lie far apart,
+    as in different extracts, so a task that reads a large part of the input would hold nearly
+    every row of it in memory and drop few."""
+    return seen.select(*things, F.col(spelling).alias("spelling")).repartition(*things).distinct()
+
+
 def spelling_groups(seen: DataFrame, things: list[str], spelling: str, min_share: float = 0.05) -> DataFrame:
     """Group the spellings that the same things bear.
 
@@ -23,7 +32,7 @@ def spelling_groups(seen: DataFrame, things: list[str], spelling: str, min_share
     Only things with several spellings give pairs, one for every two spellings of theirs,
     and pairs are counted before they are shuffled."""
     spark = seen.sparkSession
-    named = seen.select(*things, F.col(spelling).alias("spelling")).distinct()
+    named = distinct_spellings(seen, things, spelling)
     named = files.stage_parquet(named, tables.work_dir(spark, "spellings"))
     counts = files.stage_parquet(named.groupBy("spelling").agg(F.count(F.lit(1)).alias("bearers")),
                                  tables.work_dir(spark, "spelling-counts"))

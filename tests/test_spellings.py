@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from ledgerline.operators.rollup import smallest_covering
-from ledgerline.operators.spellings import spelling_groups
+from ledgerline.operators.spellings import distinct_spellings, spelling_groups
 from tests.support import rows
 
 
@@ -46,6 +46,14 @@ def test_a_pair_exactly_on_the_limit_is_linked(spark):
     assert rows(spelling_groups(df, ["thing"], "name", 0.08)) == [("x", 207, "x"), ("y", 100, "y")]
 
 
+def test_repeats_are_dropped_where_a_things_rows_meet(spark):
+    seen = spark.createDataFrame([(k % 5, "x") for k in range(20)], "thing int, name string")
+    found = distinct_spellings(seen, ["thing"], "name")
+    above, *below = found._jdf.queryExecution().executedPlan().toString().split("Exchange")
+    assert "Aggregate" in above and len(below) == 1 and "Aggregate" not in below[0]
+    assert rows(found) == [(k, "x") for k in range(5)]
+
+
 def test_no_spellings(spark):
     assert rows(spelling_groups(spark.createDataFrame([], "thing int, name string"), ["thing"], "name")) == []
 
