@@ -3,8 +3,10 @@
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from ledgerline import settings
-from ledgerline.operators import flatten, rollup
+from ledgerline.operators import flatten, landing, rollup
 from ledgerline.plans import shipments
 from ledgerline.streaming.rollup_stream import LANDING_FILE_SCHEMA, landed_rows, quarantine, \
     announce_files, stream_daily_rollup, stream_landing_folder
@@ -114,3 +116,21 @@ def test_new_files_are_found_without_a_call_for_each(spark, scratch, tmp_path):
     (folder / "late.json").write_text("{}")
     announce_files(spark, str(tmp_path), arrivals)
     assert spark.read.parquet(arrivals).count() == 1501
+
+
+def test_each_arriving_file_is_validated_once(spark, scratch, monkeypatch):
+    root, read, validate = scratch("once"), spark.sparkContext.accumulator(0), landing.validate_files
+
+    def counted(text):
+        read.add(1)
+        return text
+
+    seen = F.udf(counted, "string").asNondeterministic()
+    monkeypatch.setattr(landing, "validate_files", lambda selected: validate(selected.withColumn("content", seen("content"))))
+    spark.createDataFrame([], settings.RAW_DOCUMENT_SCHEMA).write.parquet(f"{root}/raw")
+    spark.createDataFrame([], settings.DAILY_SCHEMA).write.parquet(f"{root}/daily")
+    folder = "inbox/run=2025-07-01"  # made-up files, every fourth of them broken
+    files = [(f"{folder}/{k}.json", folder, f"{k}.json", "[" if k % 4 == 0 else _doc("m", "2025-06-01T02:00:00Z", 60000), utc(2025, 6, 2)) for k in range(20)]
+    spark.createDataFrame(files, LANDING_FILE_SCHEMA).write.parquet(f"{root}/in")
+    stream_daily_rollup(spark, f"{root}/in", f"{root}/raw", f"{root}/daily", f"{root}/out", f"{root}/ckpt", utc(2025, 12, 1), files_per_batch=100)
+    assert (read.value, landed_rows(spark, f"{root}/out").count(), quarantine(spark, f"{root}/out").count()) == (20, 15, 5)
