@@ -90,10 +90,12 @@ def sync_run(target: DataFrame, snapshot: DataFrame, run_ts: datetime, out_dir:
     the table untouched. The new table goes to ``out_dir``, never over its
     input (an existing ``out_dir`` is an error unless ``replace``); change
     counts are observed while it is written. The snapshot is shuffled by id once and
-    written in buckets, so the rule checks and the merge join need no shuffle of it."""
+    written in buckets, so the rule checks and the merge join need no shuffle of it. The
+    buckets follow the rows of table and snapshot, so a task's share stays small."""
     spark = target.sparkSession
-    rows = snapshot.select(*settings.SHIPMENT_COLUMNS).repartition(files.shuffle_partitions(spark), "id").dropDuplicates()
-    rows = files.stage_by_key(rows, tables.work_dir(spark, "snapshot"), "id")
+    buckets = files.partitions_for(target, snapshot)
+    rows = snapshot.select(*settings.SHIPMENT_COLUMNS).repartition(buckets, "id").dropDuplicates()
+    rows = files.stage_by_key(rows, tables.work_dir(spark, "snapshot"), "id", buckets)
     cleansed = cleanse_columns(rows, rules)
     violations = quality.check_contract(cleansed, settings.SHIPMENT_KEYS, not_null=["id", "customer_id"], max_lengths=max_lengths)
     n = rows.count()

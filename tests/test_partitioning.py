@@ -2,7 +2,8 @@
 
 from ledgerline.operators import flatten, history, rollup
 from ledgerline.plans import shipments
-from tests.support import rows, same_multiset
+from ledgerline.sources import files
+from tests.support import SHIPMENT_DDL, SYNCED_DDL, rows, same_multiset, utc, wall
 
 
 def _with_partitions(spark, n, fn):
@@ -36,3 +37,16 @@ def test_sync_history_ignores_partitioning(spark, tables_dir):
             return out
         results.append(_with_partitions(spark, n, build))
     assert results[0] == results[1]
+
+
+def test_tasks_of_a_sync_follow_the_rows(spark, scratch, monkeypatch):
+    target = spark.createDataFrame([(k, 1, "PENDING", "A", "B", wall(2024, 1, 1), wall(2024, 1, 2), None) for k in range(1000)], SYNCED_DDL)
+    snapshot = spark.createDataFrame([(k, k % 7, "SENT", "A", "C") for k in range(500, 2500)], SHIPMENT_DDL)
+    sync = lambda name: _with_partitions(spark, 2, lambda: shipments.sync_run(target, snapshot, utc(2025, 1, 1), scratch(name)))
+    plain = sync("plain")
+    monkeypatch.setattr(files, "TASK_ROWS", 100, raising=False)
+    dealt = sync("dealt")
+    assert rows(dealt.table) == rows(plain.table) and dealt.table.count() == 2500
+    assert dealt.counts == plain.counts == {"inserted": 1500, "updated": 500, "revived": 0, "soft_deleted": 500}
+    in_file = [r["count"] for r in dealt.table.groupBy("_metadata.file_path").count().collect()]
+    assert len(in_file) > 25 and max(in_file) < 200
