@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ NO_MERGE = np.int32(2**31 - 1)
 LONG_PIECE = 256  # bytes; longer pieces are encoded one by one
 CACHE_BYTES = 100_000_000  # of pieces that a worker remembers; the cache starts anew beyond it
 CACHE_ENTRY = 170  # bytes that a piece takes beside its own characters and ids
+CUT_CHARS = 1_000_000  # of text that is cut into pieces at a time, or one longer text: they take many times its size
+MERGED_PIECES = 10_000  # that form one matrix at most
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -96,12 +99,26 @@ class BytePairEncoder:
         self.seen: dict[str, bytes] = {}
         self.seen_bytes = 0
 
+    def forget(self) -> None:
+        """Free the memory of the pieces seen so far."""
+        self.seen, self.seen_bytes = {}, 0
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text as int32 bytes."""
+        out: list[bytes] = []
+        while (start := len(out)) < len(texts):
+            end, chars = start + 1, len(texts[start])
+            while end < len(texts) and chars + len(texts[end]) <= CUT_CHARS:
+                chars += len(texts[end])
+                end += 1
+            out += self._encode_together(texts[start:end])
+        return out
+
+    def _encode_together(self, texts: list[str]) -> list[bytes]:
         pieces = [self.split.findall(text) for text in texts]
         if self.seen_bytes > CACHE_BYTES:
-            self.seen, self.seen_bytes = {}, 0
-        new = list(set().union(*pieces).difference(self.seen)) if pieces else []
+            self.forget()
+        new = list(set().union(*pieces).difference(self.seen))
         ids = self._encode_pieces([p.encode() for p in new])
         self.seen.update(zip(new, ids))
         self.seen_bytes += sum(map(len, new)) + sum(map(len, ids)) + CACHE_ENTRY * len(new)
@@ -118,8 +135,8 @@ class BytePairEncoder:
             else:
                 buckets.setdefault((len(piece) + 3) // 4 * 4, []).append(i)
         for width, members in buckets.items():
-            for at in range(0, len(members), 50_000):
-                part = members[at:at + 50_000]
+            for at in range(0, len(members), MERGED_PIECES):
+                part = members[at:at + MERGED_PIECES]
                 for i, ids in zip(part, self._merge_rows([pieces[i] for i in part], width)):
                     out[i] = ids
         return out
@@ -205,25 +222,36 @@ def encode_documents(docs: DataFrame, tokens: list[bytes], text: str = "text", i
             column = pa.ListArray.from_arrays(pa.array(offsets), values)
             yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in fields), column],
                                              names=[*(f.name for f in fields), ids])
+        encoder.forget()  # the worker may go on to other work
 
     return docs.mapInArrow(run, schema)
 
 
+def _joined_tokens(table: pa.BinaryArray, ids: pa.ListArray) -> pa.BinaryArray:
+    """The bytes of each list of ids. Those of all lists lie end to end, so only the places between them are looked for."""
+    flat = ids.flatten()
+    if flat.null_count:
+        raise ValueError("a token id is null")
+    found = table.take(flat)
+    ends = np.cumsum([0, *pc.list_value_length(ids).fill_null(0).to_pylist()])
+    places = np.cumsum(np.append(0, pc.binary_length(found).to_numpy()))[ends].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, pa.py_buffer(places), found.buffers()[2] or pa.py_buffer(b"")])
+
+
 def decode_documents(docs: DataFrame, tokens: list[bytes], ids: str = "ids", decoded: str = "decoded") -> DataFrame:
     """Add ``decoded``, the bytes that the array of token ids in ``ids`` stands for.
 
-    A null array gives no bytes; an id outside the vocabulary is an error."""
+    A null array gives no bytes; an id that is null or outside the vocabulary is an error."""
     docs = docs.drop(decoded)
     shared = docs.sparkSession.sparkContext.broadcast(tokens)
     schema = T.StructType([*docs.schema.fields, T.StructField(decoded, T.BinaryType(), False)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = shared.value
+        table = pa.array(shared.value, pa.binary())
         for whole in batches:
             for at in range(0, len(whole), 200):
                 batch = whole.slice(at, 200)
-                column = [b"".join(map(table.__getitem__, row.as_py() or ())) for row in batch.column(ids)]
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(column, pa.binary())],
+                yield pa.RecordBatch.from_arrays([*batch.columns, _joined_tokens(table, batch.column(ids))],
                                                  names=[*batch.schema.names, decoded])
 
     return docs.mapInArrow(run, schema)
